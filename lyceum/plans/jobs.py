@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 
 from lyceum.functions import rules, weather
 from lyceum.functions.text import clean_text
+from lyceum.operators import analytics as an
 from lyceum.operators import attendance as att
+from lyceum.operators import constraints as cc
 from lyceum.operators import calendar as cal
 from lyceum.operators import grades as gr
+from lyceum.operators import quality as qa
+from lyceum.operators import neighbours as nb
 from lyceum.operators import reports as rp
-from lyceum.plans.model import AttendanceModel, GradeModel
+from lyceum.operators import text as tx
+from lyceum.plans import dashboards as db
+from lyceum.plans.model import AttendanceModel, GradeModel, span_rain, span_weeks
+from lyceum.plans.warehouse import Warehouse, run_nightly
+from lyceum.session import checkpoint_root, fresh_folder
 from lyceum.settings import DEFAULT_CALENDAR, DEFAULT_SCALE, GradeScale, SchoolCalendar
 from lyceum.sources.school import SchoolSources
 
@@ -273,3 +281,235 @@ def worst_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def worst_month(spark: SparkSession, root: str) -> DataFrame:
     return rp.worst_month(attendance(spark, root).mart)
+
+
+# ---------------------------------------------------------------- audits
+
+def journal_profile(spark: SparkSession, root: str) -> DataFrame:
+    return qa.journal_profile(sources(spark, root).presence_journal)
+
+
+def daily_presence(spark: SparkSession, root: str) -> DataFrame:
+    m = attendance(spark, root)
+    return qa.daily_presence(m.src.presence_journal, m.inputs)
+
+
+def presence_counts(spark: SparkSession, root: str) -> DataFrame:
+    m = attendance(spark, root)
+    return qa.presence_counts(m.inputs, m.student)
+
+
+def matched_students(spark: SparkSession, root: str) -> DataFrame:
+    src = sources(spark, root)
+    return qa.matched_students(src.presence_journal, src.students)
+
+
+def unmatched_students(spark: SparkSession, root: str) -> DataFrame:
+    src = sources(spark, root)
+    return qa.unmatched_students(src.presence_journal, src.students)
+
+
+def late_journal_rows(spark: SparkSession, root: str, lateness_hours: float = 24.0) -> DataFrame:
+    return qa.late_journal_rows(sources(spark, root).presence_journal, lateness_hours)
+
+
+def label_distribution(spark: SparkSession, root: str) -> DataFrame:
+    src = sources(spark, root)
+    return qa.label_distribution(src.grid_lines, src.grids, src.study_plans)
+
+
+def grade_funnel(spark: SparkSession, root: str) -> DataFrame:
+    g = grades(spark, root)
+    s = g.src
+    return qa.grade_funnel(spark, s.grid_lines, s.grids, s.study_plans, s.school_periods, s.school_years, g.dims)
+
+
+# ---------------------------------------------------------------- analyses
+
+def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
+    m = attendance(spark, root)
+    return an.absence_streaks(m.rows, m.inputs.span)
+
+
+def weekly_absence_rate(spark: SparkSession, root: str) -> DataFrame:
+    m = attendance(spark, root)
+    active = att.active_students(m.student, m.inputs.seen)
+    return an.weekly_absence_rate(m.rows, active, m.zone, span_weeks(m))
+
+
+def rain_effect_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    m = attendance(spark, root)
+    active = att.active_students(m.student, m.inputs.seen)
+    return an.rain_effect_by_zone(m.rows, active, m.zone, span_rain(m))
+
+
+def subject_trend(spark: SparkSession, root: str) -> DataFrame:
+    return an.subject_trend(grades(spark, root).mart)
+
+
+def student_term_report(spark: SparkSession, root: str, year_name: str = EXAMPLE_YEAR) -> DataFrame:
+    g = grades(spark, root)
+    m = AttendanceModel(spark, g.src)
+    return an.student_term_report(g.enriched, g.src.school_years, m.rows, year_name)
+
+
+def approx_daily_active_pupils(spark: SparkSession, root: str) -> DataFrame:
+    return an.approx_daily_active_pupils(sources(spark, root).presence_journal)
+
+
+def approx_grade_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    g = grades(spark, root)
+    return an.approx_grade_quantiles(g.enriched, g.dims.content)
+
+
+def duplicate_student_clusters(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return an.duplicate_student_clusters(sources(spark, root).students)
+
+
+# ---------------------------------------------------------------- text and retrieval
+
+def route_questions(spark: SparkSession, root: str) -> DataFrame:
+    return tx.route_questions(sources(spark, root).questions)
+
+
+def question_route_counts(spark: SparkSession, root: str) -> DataFrame:
+    return tx.question_route_counts(sources(spark, root).questions)
+
+
+def extract_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return tx.extract_suggestions(sources(spark, root).replies)
+
+
+def suggestion_mix(spark: SparkSession, root: str) -> DataFrame:
+    return tx.suggestion_mix(sources(spark, root).replies)
+
+
+def retrieve_top_k(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    checkpoint_root(spark)
+    return nb.retrieve_top_k(sources(spark, root).embeddings, k)
+
+
+def chunk_documents(spark: SparkSession, root: str) -> DataFrame:
+    return tx.chunk_documents(sources(spark, root).documents)
+
+
+def index_chunks(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Chunk and embed every document, persist the chunk table and return it as stored."""
+    chunks = tx.embed_text(tx.chunk_documents(sources(spark, root).documents))
+    path = folder or fresh_folder(spark, "chunk-index")
+    chunks.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def knowledge_index_build(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Read the knowledge documents, chunk, embed and persist them; the stored chunk table."""
+    return index_chunks(spark, root, folder)
+
+
+def answer_questions(spark: SparkSession, root: str, k: int = 3, index: DataFrame | None = None) -> DataFrame:
+    """Route every question, retrieve its k nearest chunks and assemble the answer context."""
+    src = sources(spark, root)
+    chunks = index if index is not None else tx.embed_text(tx.chunk_documents(src.documents)).withColumn(
+        "chunk_key", F.xxhash64("doc_id", "chunk_id"))
+    if "chunk_key" not in chunks.columns:
+        chunks = chunks.withColumn("chunk_key", F.xxhash64("doc_id", "chunk_id"))
+    chunks = chunks.checkpoint()
+    questions = src.questions
+    asked = tx.embed_text(questions, "question")
+    hits = nb.nearest(asked, chunks, k, "question_id", "chunk_key", "embedding")
+    texts = hits.join(chunks.select("chunk_key", "text", "source").withColumnRenamed("chunk_key", "neighbour_id"),
+                      "neighbour_id")
+    context = tx.assemble_context(texts)
+    return (tx.route_questions(questions).join(context, "question_id", "left")
+            .select("question_id", "route", "is_ambiguous", "context", "sources"))
+
+
+def assemble_context(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return answer_questions(spark, root, k).select("question_id", "context", "sources")
+
+
+# Example statement of the assistant: mean pass percentage per branch in one term.
+EXAMPLE_SQL = ("SELECT branch_name, AVG(CAST(success_rate AS DOUBLE)) AS avg_success_rate "
+               "FROM mart_performance WHERE year_name = '2020-2021' AND semester_code = 'S2' "
+               "GROUP BY branch_name ORDER BY avg_success_rate DESC")
+
+
+def adhoc_sql(spark: SparkSession, root: str, statement: str = EXAMPLE_SQL) -> DataFrame:
+    """Run a caller's SELECT over the warehouse tables and marts (registered as temp views).
+
+    Use ``preview(df)`` for the first 20 rows.
+    """
+    text = statement.strip().lstrip("(").lower()
+    if not (text.startswith("select") or text.startswith("with")):
+        raise ValueError("only SELECT statements are run")
+    g, m = grades(spark, root), attendance(spark, root)
+    views = {"dim_year": g.dims.year, "dim_semester": g.dims.semester, "dim_level": g.dims.level,
+             "dim_branch": g.dims.branch, "dim_content": g.dims.content, "fact_performance": g.fact,
+             "mart_performance": g.mart, "dim_zone": m.zone, "dim_student": m.student, "dim_month": m.month,
+             "dim_week": m.week, "dim_day": m.day}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
+def preview(df: DataFrame, n: int = 20) -> list[dict]:
+    return [r.asDict() for r in df.limit(n).collect()]
+
+
+# ---------------------------------------------------------------- dashboards
+
+def performance_dashboard(spark: SparkSession, root: str, **filters) -> DataFrame:
+    g = grades(spark, root)
+    rows = rp.filter_performance(g.mart, **filters)
+    options = rp.performance_filter_options(g.dims.branch, g.dims.semester, g.dims.level, g.dims.year)
+    return db.performance_dashboard(rows, options)
+
+
+def attendance_dashboard(spark: SparkSession, root: str, **filters) -> DataFrame:
+    m = attendance(spark, root)
+    rows = rp.filter_attendance(m.mart, **filters)
+    options = rp.attendance_filter_options(m.day, m.month, m.semester, m.year, m.zone)
+    return db.attendance_dashboard(rows, options)
+
+
+def suggestion_digest(spark: SparkSession, root: str) -> DataFrame:
+    g = grades(spark, root)
+    m = AttendanceModel(spark, g.src)
+    return db.suggestion_digest(g.mart, m.mart)
+
+
+# ---------------------------------------------------------------- stored warehouse
+
+def warehouse(spark: SparkSession, folder: str | None = None) -> Warehouse:
+    """A warehouse in ``folder``, or in a new folder below the checkpoint root."""
+    return Warehouse(spark, folder or fresh_folder(spark, "warehouse"))
+
+
+def grade_warehouse_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Grade load into a warehouse; the stored fact labelled by its members."""
+    wh = warehouse(spark, folder)
+    wh.ensure_tables()
+    wh.load_grades(sources(spark, root))
+    return wh.mart_performance()
+
+
+def attendance_warehouse_load(spark: SparkSession, root: str, folder: str | None = None,
+                              calendar: SchoolCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Attendance load into a warehouse; stored absences by natural values."""
+    wh = warehouse(spark, folder)
+    wh.ensure_tables()
+    wh.load_attendance(sources(spark, root), calendar)
+    return wh.labelled_absences()
+
+
+def nightly_warehouse_run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Both loads and the mart refresh; stored row count per table."""
+    return run_nightly(warehouse(spark, folder), sources(spark, root))
+
+
+def check_constraints(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Run the nightly load, then audit keys, references and required values of the stored tables."""
+    wh = warehouse(spark, folder)
+    run_nightly(wh, sources(spark, root))
+    return cc.check_constraints({name: wh.table(name) for name in cc.PRIMARY_KEYS})

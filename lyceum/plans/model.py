@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lyceum.operators import attendance as att
 from lyceum.operators import calendar as cal
@@ -107,3 +108,23 @@ class AttendanceModel:
     @cached_property
     def mart(self) -> DataFrame:
         return att.mart_attendance_from_rows(self.rows, self.zone, self.weather, self.labels)
+
+
+def span_weeks(model: AttendanceModel) -> list[tuple[int, str]]:
+    """(day_sk, week_code) of every span day; bounded by the calendar."""
+    span_sks = [sk for sk, _ in model.inputs.span]
+    rows = (model.day.where(F.col("day_sk").isin(span_sks))
+            .join(model.week.select("week_sk", "week_code"), "week_sk")
+            .select("day_sk", "week_code").collect())
+    return sorted((r["day_sk"], r["week_code"]) for r in rows)
+
+
+def span_rain(model: AttendanceModel) -> list[tuple[int, int]]:
+    """(day_sk, rain_flag) of every span day, as the absence fact attaches weather."""
+    members = model.weather.select("weather_sk", "weather_date", "weather_condition", "rain_flag").collect()
+    by_date = {r["weather_date"]: r["rain_flag"] for r in members if r["weather_date"] is not None}
+    fallback_keys = [r["weather_sk"] for r in members if r["weather_condition"] == att.WEATHER_FALLBACK_CONDITION]
+    fallback_key = min(fallback_keys) if fallback_keys else 1
+    by_key = {r["weather_sk"]: r["rain_flag"] for r in members}
+    fallback_flag = by_key.get(fallback_key, 0)
+    return [(sk, by_date.get(d, fallback_flag)) for sk, d in model.inputs.span]
