@@ -18,6 +18,7 @@ from lyceum.operators import constraints as cc
 from lyceum.operators import calendar as cal
 from lyceum.operators import grades as gr
 from lyceum.operators import quality as qa
+from lyceum.operators import models as ml
 from lyceum.operators import neighbours as nb
 from lyceum.operators import reports as rp
 from lyceum.operators import text as tx
@@ -513,3 +514,16 @@ def check_constraints(spark: SparkSession, root: str, folder: str | None = None)
     wh = warehouse(spark, folder)
     run_nightly(wh, sources(spark, root))
     return cc.check_constraints({name: wh.table(name) for name in cc.PRIMARY_KEYS})
+
+
+# ---------------------------------------------------------------- learning jobs
+
+def dropout_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    g = grades(spark, root)
+    m = AttendanceModel(spark, g.src)
+    feats = ml.dropout_features(g.src.students, g.src.presence_journal, g.enriched, m.rows)
+    return ml.dropout_risk_model(feats)
+
+
+def grade_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return ml.grade_forecast(grades(spark, root).enriched)

@@ -180,7 +180,7 @@ GRADE_BY_SUBJECT_SQL = _GRADES + (
     f"SELECT CAST(row_number() OVER (ORDER BY avg_grade DESC, content_name) AS INTEGER) AS position, * FROM "
     f"(SELECT content_name, {_avg_half_up('avg_grade')} AS avg_grade FROM mart_performance GROUP BY content_name)")
 GRADE_BY_YEAR_SQL = _GRADES + (
-    f"SELECT CAST(row_number() OVER (ORDER BY year_name) AS INTEGER) AS position, * FROM "
+    f"SELECT CAST(row_number() OVER (ORDER BY year_name NULLS FIRST) AS INTEGER) AS position, * FROM "
     f"(SELECT year_name, {_avg_half_up('avg_grade')} AS avg_grade FROM mart_performance GROUP BY year_name)")
 GRADE_BY_LEVEL_SQL = _GRADES + (
     f"SELECT CAST(row_number() OVER (ORDER BY level_name) AS INTEGER) AS position, * FROM "
@@ -202,7 +202,7 @@ STUDENTS_BY_LEVEL_SQL = _GRADES + ("SELECT l.level_name, CAST(sum(f.nb_students)
 TOP_RESULTS_SQL = _GRADES + (
     "SELECT CAST(row_number() OVER w AS INTEGER) AS position, content_name AS subject, level_name, branch_name, "
     "year_name, semester_code, avg_grade, success_rate, nb_students FROM mart_performance "
-    "WINDOW w AS (ORDER BY success_rate DESC, avg_grade DESC, content_name, level_name, branch_name, year_name, "
+    "WINDOW w AS (ORDER BY success_rate DESC, avg_grade DESC, content_name, level_name, branch_name, year_name NULLS FIRST, "
     "semester_code, nb_students, content_natural_key) ORDER BY position LIMIT 30")
 WORST_BRANCH_SQL = _GRADES + (f"SELECT branch_name, {_avg_half_up('success_rate')} AS rate FROM mart_performance "
                               f"GROUP BY branch_name ORDER BY rate, branch_name LIMIT 1")
@@ -424,3 +424,40 @@ SELECT DISTINCT oid, student, start, recorded_at,
        (epoch_us(recorded_at) - epoch_us(start)) / 3600000000.0 AS delay_hours
 FROM presence_journal
 WHERE start IS NOT NULL AND recorded_at IS NOT NULL AND recorded_at > start + INTERVAL 24 HOUR"""
+SUBJECT_TREND_SQL = _GRADES + f"""
+SELECT content_name, year_name, avg_grade,
+       lag(avg_grade) OVER (PARTITION BY content_name ORDER BY year_name NULLS FIRST) AS previous_avg_grade,
+       CAST(avg_grade - lag(avg_grade) OVER (PARTITION BY content_name ORDER BY year_name NULLS FIRST)
+            AS DECIMAL(6,2)) AS change
+FROM (SELECT content_name, year_name, {_avg_half_up('avg_grade')} AS avg_grade FROM mart_performance GROUP BY 1, 2)"""
+
+# Brute force over all pairs: the statement of the result, not a plan for large inputs.
+RETRIEVE_TOP_K_SQL = """
+WITH v AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e, len(embedding) AS n FROM embeddings
+           WHERE embedding IS NOT NULL)
+SELECT vec_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance FROM (
+  SELECT a.vec_id, b.vec_id AS neighbour_id,
+         list_reduce(list_transform(list_zip(a.e, b.e), lambda p: (p[1] - p[2]) * (p[1] - p[2])),
+                     lambda x, y: x + y) AS distance,
+         row_number() OVER (PARTITION BY a.vec_id ORDER BY distance, b.vec_id) AS rank
+  FROM v a JOIN v b ON a.n = b.n AND a.vec_id <> b.vec_id)
+WHERE rank <= 3"""
+
+APPROX_GRADE_QUANTILES_COUNTS_SQL = _GRADES + """
+SELECT c.content_name, CAST(count(*) AS BIGINT) AS n FROM enrich e
+JOIN dim_content c ON c.content_natural_key = e.content GROUP BY 1"""
+
+STORED_ABSENCES_SQL = _ATT + """
+SELECT st.student_natural_key, d.day_natural_key AS absence_date, w.weather_date, f.nb_absence
+FROM fact_absence f JOIN dim_student st USING (student_sk) JOIN dim_day d USING (day_sk)
+JOIN dim_weather w USING (weather_sk)"""
+ABSENCE_PAIRS_SQL = _ATT + """
+SELECT st.student_natural_key, d.day_natural_key AS absence_date
+FROM fact_absence f JOIN dim_student st USING (student_sk) JOIN dim_day d USING (day_sk)"""
+FACT_BY_NAMES_SQL = _GRADES + """
+SELECT year_natural_key, semester_code, level_name, branch_name, content_natural_key, avg_grade, success_rate,
+       nb_students FROM mart_performance"""
+DISTINCT_JOURNAL_SQL = "SELECT DISTINCT oid, student, start, recorded_at FROM presence_journal"
+DAILY_SESSIONS_SQL = """
+SELECT student, CAST(start AS DATE) AS session_date, CAST(count(DISTINCT oid) AS BIGINT) AS sessions
+FROM presence_journal WHERE student IS NOT NULL AND start IS NOT NULL GROUP BY 1, 2"""

@@ -162,6 +162,13 @@ class Warehouse:
         """Merge the five grade dimensions, then insert new fact_performance rows."""
         for t in ("grid_lines", "grids", "study_plans", "school_years", "school_periods", "subjects"):
             self.report.read[t] = src.table(t).count()
+        self.load_grade_dimensions(src)
+        fact = gr.fact_performance(src.grid_lines, src.grids, src.study_plans, src.school_periods,
+                                   src.school_years, self.grade_dimensions(), scale)
+        self.insert_fact("fact_performance", fact)
+
+    def load_grade_dimensions(self, src: SchoolSources) -> None:
+        """Merge dim_year, dim_semester, dim_level, dim_branch and dim_content."""
         year_members = src.school_years.select(F.col("oid").alias("year_natural_key"),
                                                F.col("description").alias("year_name")).distinct()
         year = self.merge_dimension("dim_year", year_members,
@@ -171,9 +178,6 @@ class Warehouse:
         self.merge_dimension("dim_level", gr.level_members(src.study_plans), ["level_name"])
         self.merge_dimension("dim_branch", gr.branch_members(src.study_plans), ["branch_name"])
         self.merge_dimension("dim_content", gr.content_members(src.grids, src.subjects), ["content_natural_key"])
-        fact = gr.fact_performance(src.grid_lines, src.grids, src.study_plans, src.school_periods,
-                                   src.school_years, self.grade_dimensions(), scale)
-        self.insert_fact("fact_performance", fact)
 
     # ------------------------------------------------------------ attendance side
 
