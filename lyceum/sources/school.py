@@ -7,6 +7,7 @@ columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,3 +115,56 @@ class SchoolSources:
         if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
+
+
+def _blank_to_null(col: str) -> F.Column:
+    """NULL for empty or space-only text (a database's NULLIF(c, '') ignores trailing spaces)."""
+    return F.when(F.rtrim(F.col(col)) != "", F.col(col)).alias(col)
+
+
+def scan_students(raw: DataFrame) -> DataFrame:
+    """Pupils with empty registration number, zone and name turned into NULL."""
+    return raw.select("oid", _blank_to_null("matricule"), _blank_to_null("zone"), _blank_to_null("full_name_arab"),
+                      "status")
+
+
+def scan_zones(raw: DataFrame) -> DataFrame:
+    """Zones with an empty description turned into NULL."""
+    return raw.select("oid", _blank_to_null("description"))
+
+
+def scan_content(raw: DataFrame) -> DataFrame:
+    """Subjects with both descriptions as text."""
+    return raw.select("oid", F.col("description").cast("string"), F.col("description2").cast("string"))
+
+
+def read_weather_json(spark: SparkSession, path: str) -> DataFrame:
+    """A weather cache stored as a JSON array of daily entries.
+
+    Every field is read as text, so readings such as ``78,1`` survive and are
+    parsed later by the lenient number rule.
+    """
+    return spark.read.schema(SCHEMAS["weather_days"]).option("multiLine", True).json(path)
+
+
+# Knowledge files: Markdown or text, suffix in any case.
+DOCUMENT_GLOB = "{*.[mM][dD],*.[tT][xX][tT]}"
+
+
+def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per Markdown or text file below ``folder``: (source, text).
+
+    ``source`` is the file's path relative to ``folder``.  A missing folder
+    gives no rows.  Files whose name starts with '_' or '.' are skipped, as
+    Spark's file sources do.
+    """
+    base = folder.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return spark.createDataFrame([], "source string, text string")
+    qualified = fs.makeQualified(path).toString().rstrip("/")
+    raw = spark.read.text(base, wholetext=True, recursiveFileLookup=True, pathGlobFilter=DOCUMENT_GLOB)
+    rel = F.regexp_replace(F.col("_metadata.file_path"), "^" + re.escape(qualified) + "/", "")
+    return raw.select(rel.alias("source"), F.col("value").alias("text"))
