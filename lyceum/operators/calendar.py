@@ -111,6 +111,18 @@ def dim_day(spark: SparkSession, dim_week_df: DataFrame,
                            F.lit("")).alias("holiday_name")))
 
 
+def school_days(spark: SparkSession, calendar: SchoolCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """(day_sk, day_natural_key) of the school days: not Sunday and not a listed holiday.
+
+    The same rule and numbering as ``dim_day``, without the week and month lookups.
+    """
+    start = _date(calendar.start)
+    days = _calendar_days(spark, calendar)
+    hol = holiday_days(spark, calendar).select(F.col("holiday_date").alias("d"))
+    return (days.join(F.broadcast(hol), "d", "left_anti").where(F.weekday("d") != 6)
+            .select((F.datediff("d", start) + 1).cast("int").alias("day_sk"), F.col("d").alias("day_natural_key")))
+
+
 def build_calendar(spark: SparkSession, dim_semester: DataFrame,
                    calendar: SchoolCalendar = DEFAULT_CALENDAR) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(dim_month, dim_week, dim_day) of a fresh build."""

@@ -85,8 +85,13 @@ def attendance_dashboard(rows: DataFrame, options: DataFrame) -> DataFrame:
 
 
 def suggestion_digest(mart_perf: DataFrame, mart_att: DataFrame) -> DataFrame:
-    """One row summarising both marts for a suggestion request (also when they are empty)."""
+    """One row summarising both marts for a suggestion request (also when they are empty).
+
+    Each mart feeds several summaries, so it is materialised once in the
+    checkpoint folder and read back instead of being rebuilt per summary.
+    """
     spark = mart_perf.sparkSession
+    mart_perf, mart_att = mart_perf.checkpoint(), mart_att.checkpoint()
     base = spark.range(1).select(F.lit(0).alias("_k"))
 
     def one(df: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ class AttendanceModel:
 
     @cached_property
     def inputs(self) -> att.AbsenceInputs:
-        return att.prepare_absences(self.spark, self.src.presence_journal, self.day)
+        school = cal.school_days(self.spark, self.calendar).withColumn("is_school_day", F.lit(1))
+        return att.prepare_absences(self.spark, self.src.presence_journal, school)
 
     @cached_property
     def window(self):

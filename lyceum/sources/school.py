@@ -52,6 +52,11 @@ SCHEMAS: dict[str, StructType] = {
                               StructField("label", IntegerType())]),
 }
 
+# Reference extracts whose size is fixed by the school, not by its history (tens to about a
+# thousand rows).  They are read as one partition, so their de-duplication and key numbering
+# run without a shuffle.
+FIXED_SIZE_TABLES = ("zones", "school_years", "school_periods", "study_plans", "subjects", "weather_days")
+
 GRADE_TABLES = ("grid_lines", "grids", "study_plans", "school_years", "school_periods", "subjects")
 ATTENDANCE_TABLES = ("presence_journal", "students", "zones", "weather_days")
 
@@ -103,9 +108,8 @@ class SchoolSources:
     overrides: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        if name in self.overrides:
-            return self.overrides[name]
-        return read_table(self.spark, self.root, name, self.fmt)
+        df = self.overrides[name] if name in self.overrides else read_table(self.spark, self.root, name, self.fmt)
+        return df.coalesce(1) if name in FIXED_SIZE_TABLES else df
 
     def with_table(self, name: str, df: DataFrame) -> "SchoolSources":
         """A copy whose ``name`` table is ``df`` (for example a filtered extract)."""
