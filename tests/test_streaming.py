@@ -40,3 +40,27 @@ def test_daily_presence_counts_late_rows(spark):
     sj.daily_presence_stream(sj.journal_stream(spark, f"{base}/landing/*"), f"{base}/counts", f"{base}/ckpt")
     got = {(r[0], r[1]): r[2] for r in sj.current_daily_presence(spark, f"{base}/counts").collect()}
     assert got == {("A", dt.date(2020, 10, 1)): 2, ("A", dt.date(2020, 10, 2)): 1}
+
+
+def test_grade_upsert_restart_equals_batch_fact(spark, data_dir):
+    from lyceum.operators import grades as gr
+    from lyceum.plans.warehouse import Warehouse
+    from lyceum.sources.school import SchoolSources
+    from lyceum.streaming import grades as sg
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = SchoolSources(spark, f"{data_dir}/sf0.001")
+    lines = src.grid_lines.withColumn("_part", F.when(F.col("modified_on") < F.lit("2020-01-01")
+                                                      .cast("timestamp_ntz"), 1).otherwise(2))
+    lines.where("_part = 1").drop("_part").coalesce(1).write.parquet(f"{base}/landing/0001")
+    wh = Warehouse(spark, f"{base}/warehouse")
+    sg.grade_upsert_stream(sg.marks_stream(spark, f"{base}/landing/*"), src, wh, f"{base}/ckpt")
+    lines.where("_part = 2").drop("_part").coalesce(1).write.parquet(f"{base}/landing/0002")
+    sg.grade_upsert_stream(sg.marks_stream(spark, f"{base}/landing/*"), src, wh, f"{base}/ckpt")
+    stored = sorted(tuple(r) for r in wh.mart_performance().collect())
+    dims = gr.build_grade_dimensions(src.grids, src.study_plans, src.school_periods, src.school_years,
+                                     src.subjects)
+    fact = gr.fact_performance(src.grid_lines, src.grids, src.study_plans, src.school_periods, src.school_years,
+                               dims)
+    batch = sorted(tuple(r) for r in gr.mart_performance(fact, dims).collect())
+    assert stored == batch
