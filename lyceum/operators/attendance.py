@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lyceum.functions.rules import NO_DESCRIPTION, normalize_zone
+from lyceum.functions.rules import normalize_zone
 from lyceum.functions.text import strip_ws, title_case
 from lyceum.functions.weather import precipitation_value, rain_flag, temp_avg_celsius, temp_band
 from lyceum.operators.keys import dense_keys, distributed_dense_keys, first_per_key
