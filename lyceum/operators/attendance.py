@@ -106,24 +106,28 @@ def zone_lookup(zones: DataFrame, dim_zone_df: DataFrame) -> DataFrame:
     return matched.groupBy("zone_key").agg(F.min("zone_sk").alias("zone_sk"))
 
 
-def dim_student(students: DataFrame, zones: DataFrame, dim_zone_df: DataFrame,
-                distributed: bool = True) -> DataFrame:
-    """One member per pupil record (no de-duplication), keyed in oid order.
+def pupil_members(students: DataFrame, zones: DataFrame, dim_zone_df: DataFrame) -> DataFrame:
+    """Every pupil record with its zone member and display name, without surrogate keys.
 
     The zone lookup has one row per zone, a fixed-size reference table, so it
     is broadcast; pupils never shuffle for it.
     """
     lookup = zone_lookup(zones, dim_zone_df)
     name = strip_ws(F.col("full_name_arab"))
-    pupils = (students.select("oid", strip_ws(F.col("zone")).alias("zone_key"),
-                              F.when(name.isNull() | (name == ""), F.lit("Unknown")).otherwise(name)
-                              .alias("student_full_name_arab"))
-              .join(F.broadcast(lookup), "zone_key", "left")
-              .select(F.col("oid").alias("student_natural_key"),
-                      F.coalesce(F.col("zone_sk"), F.lit(UNKNOWN_ZONE[0])).cast("int").alias("zone_sk"),
-                      "student_full_name_arab"))
+    return (students.select("oid", strip_ws(F.col("zone")).alias("zone_key"),
+                            F.when(name.isNull() | (name == ""), F.lit("Unknown")).otherwise(name)
+                            .alias("student_full_name_arab"))
+            .join(F.broadcast(lookup), "zone_key", "left")
+            .select(F.col("oid").alias("student_natural_key"),
+                    F.coalesce(F.col("zone_sk"), F.lit(UNKNOWN_ZONE[0])).cast("int").alias("zone_sk"),
+                    "student_full_name_arab"))
+
+
+def dim_student(students: DataFrame, zones: DataFrame, dim_zone_df: DataFrame,
+                distributed: bool = True) -> DataFrame:
+    """One member per pupil record (no de-duplication), keyed in oid order."""
     number = distributed_dense_keys if distributed else dense_keys
-    keyed = number(pupils, ["student_natural_key"], "student_sk")
+    keyed = number(pupil_members(students, zones, dim_zone_df), ["student_natural_key"], "student_sk")
     return keyed.select("student_sk", "student_natural_key", "zone_sk", "student_full_name_arab")
 
 
@@ -222,12 +226,11 @@ def span_frame(spark: SparkSession, span: list[tuple[int, dt.date]]) -> DataFram
     return spark.createDataFrame(span, "day_sk int, day_date date")
 
 
-def absent_days(inputs: AbsenceInputs, dim_student_df: DataFrame) -> DataFrame:
-    """(student_sk, natural key, zone_sk, name, absence date) for every absence."""
+def absent_days(inputs: AbsenceInputs, pupils: DataFrame) -> DataFrame:
+    """The pupil's columns (keyed or not) and the absence date, for every absence."""
     span_dates = F.array(*[F.lit(d) for _, d in inputs.span])
-    active = dim_student_df.join(inputs.seen, dim_student_df["student_natural_key"] == inputs.seen["student"])
-    return active.select("student_sk", "student_natural_key", "zone_sk", "student_full_name_arab",
-                         F.explode(F.array_except(span_dates, F.col("dates"))).alias("day_date"))
+    active = pupils.join(inputs.seen, pupils["student_natural_key"] == inputs.seen["student"])
+    return active.select(*pupils.columns, F.explode(F.array_except(span_dates, F.col("dates"))).alias("day_date"))
 
 
 def weather_keys(dim_weather_df: DataFrame) -> tuple[DataFrame, F.Column]:
@@ -239,11 +242,15 @@ def weather_keys(dim_weather_df: DataFrame) -> tuple[DataFrame, F.Column]:
     return dated, F.coalesce(fallback, F.lit(1))
 
 
-def fact_absence_rows(spark: SparkSession, inputs: AbsenceInputs, dim_student_df: DataFrame,
+def fact_absence_rows(spark: SparkSession, inputs: AbsenceInputs, pupils: DataFrame,
                       dim_weather_df: DataFrame) -> DataFrame:
-    """Absences with the pupil's attributes carried along (for the mart) and the fact keys."""
+    """Absences with the pupil's attributes carried along, day_sk and weather_sk.
+
+    ``pupils`` is ``dim_student`` when the stored fact needs student_sk, or
+    ``pupil_members`` when only natural values are reported (no numbering).
+    """
     dated, fallback = weather_keys(dim_weather_df)
-    return (absent_days(inputs, dim_student_df)
+    return (absent_days(inputs, pupils)
             .join(F.broadcast(span_frame(spark, inputs.span)), "day_date")
             .join(F.broadcast(dated), "day_date", "left")
             .withColumn("weather_sk", F.coalesce(F.col("weather_sk"), fallback).cast("int"))

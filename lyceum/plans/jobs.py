@@ -297,7 +297,7 @@ def daily_presence(spark: SparkSession, root: str) -> DataFrame:
 
 def presence_counts(spark: SparkSession, root: str) -> DataFrame:
     m = attendance(spark, root)
-    return qa.presence_counts(m.inputs, m.student)
+    return qa.presence_counts(m.inputs, m.pupils)
 
 
 def matched_students(spark: SparkSession, root: str) -> DataFrame:
@@ -334,13 +334,13 @@ def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_absence_rate(spark: SparkSession, root: str) -> DataFrame:
     m = attendance(spark, root)
-    active = att.active_students(m.student, m.inputs.seen)
+    active = att.active_students(m.pupils, m.inputs.seen)
     return an.weekly_absence_rate(m.rows, active, m.zone, span_weeks(m))
 
 
 def rain_effect_by_zone(spark: SparkSession, root: str) -> DataFrame:
     m = attendance(spark, root)
-    active = att.active_students(m.student, m.inputs.seen)
+    active = att.active_students(m.pupils, m.inputs.seen)
     return an.rain_effect_by_zone(m.rows, active, m.zone, span_rain(m))
 
 

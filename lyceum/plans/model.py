@@ -80,6 +80,10 @@ class AttendanceModel:
     def student(self) -> DataFrame:
         return att.dim_student(self.src.students, self.src.zones, self.zone)
 
+    @cached_property
+    def pupils(self) -> DataFrame:
+        return att.pupil_members(self.src.students, self.src.zones, self.zone)
+
     @cached_property
     def inputs(self) -> att.AbsenceInputs:
         school = cal.school_days(self.spark, self.calendar).withColumn("is_school_day", F.lit(1))
@@ -96,11 +100,13 @@ class AttendanceModel:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return att.fact_absence_rows(self.spark, self.inputs, self.student, self.weather)
+        """Absence rows by natural values (no pupil numbering), for the mart and analyses."""
+        return att.fact_absence_rows(self.spark, self.inputs, self.pupils, self.weather)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.rows.select(*att.FACT_ABSENCE_COLUMNS)
+        keyed = att.fact_absence_rows(self.spark, self.inputs, self.student, self.weather)
+        return keyed.select(*att.FACT_ABSENCE_COLUMNS)
 
     @cached_property
     def labels(self) -> DataFrame:
