@@ -527,3 +527,14 @@ def dropout_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def grade_forecast(spark: SparkSession, root: str) -> DataFrame:
     return ml.grade_forecast(grades(spark, root).enriched)
+
+
+def zone_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Raw zone spellings folded into each zone member."""
+    return qa.zone_spellings(sources(spark, root).zones)
+
+
+def late_mark_edits(spark: SparkSession, root: str, days: float = 30.0) -> DataFrame:
+    """Marks edited more than ``days`` after their assessment was created."""
+    src = sources(spark, root)
+    return qa.late_mark_edits(src.grid_lines, src.grids, days)

@@ -461,3 +461,15 @@ DISTINCT_JOURNAL_SQL = "SELECT DISTINCT oid, student, start, recorded_at FROM pr
 DAILY_SESSIONS_SQL = """
 SELECT student, CAST(start AS DATE) AS session_date, CAST(count(DISTINCT oid) AS BIGINT) AS sessions
 FROM presence_journal WHERE student IS NOT NULL AND start IS NOT NULL GROUP BY 1, 2"""
+
+ZONE_SPELLINGS_SQL = f"""
+SELECT zone_description, CAST(count(*) AS BIGINT) AS zones,
+       coalesce(string_agg(DISTINCT description, ' | ' ORDER BY description), '') AS spellings
+FROM (SELECT {_zone('description')} AS zone_description, description FROM zones WHERE {_strip('oid')} <> '')
+GROUP BY 1"""
+LATE_MARK_EDITS_SQL = """
+SELECT l.oid, l.content_evaluation_grid, l.student, g.created_on, l.modified_on,
+       (epoch_us(l.modified_on) - epoch_us(g.created_on)) / 86400000000.0 AS delay_days
+FROM grid_lines l JOIN grids g ON g.oid = l.content_evaluation_grid
+WHERE l.modified_on IS NOT NULL AND g.created_on IS NOT NULL
+  AND (epoch_us(l.modified_on) - epoch_us(g.created_on)) / 86400000000.0 > 30"""
