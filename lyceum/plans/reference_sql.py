@@ -322,6 +322,8 @@ span AS (
 active AS (SELECT * FROM dim_student WHERE student_natural_key IN (SELECT student FROM journal)),
 presence AS (SELECT DISTINCT student, session_date FROM journal),
 absences AS (
+  -- Brute force over every (active pupil, span day): the statement of the result for test inputs,
+  -- not a plan for large ones.
   SELECT sp.day_sk, sp.d, a.student_sk
   FROM active a CROSS JOIN span sp
   WHERE NOT EXISTS (SELECT 1 FROM presence p WHERE p.student = a.student_natural_key AND p.session_date = sp.d)),
