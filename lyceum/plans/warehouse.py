@@ -236,6 +236,12 @@ class Warehouse:
         self.replace_table("mart_performance", self.mart_performance())
         self.replace_table("mart_attendance", self.mart_attendance())
 
+    def load_report(self) -> DataFrame:
+        """Rows read per source table and rows written per stored table in this session's loads."""
+        rows = ([("read", t, n) for t, n in sorted(self.report.read.items())]
+                + [("written", t, n) for t, n in sorted(self.report.written.items())])
+        return self.spark.createDataFrame(rows, "kind string, table_name string, rows long")
+
     def row_counts(self) -> DataFrame:
         rows = [(name, self.table(name).count()) for name in TABLES]
         return self.spark.createDataFrame(rows, "table_name string, row_count long")

@@ -53,3 +53,14 @@ def test_reload_adds_nothing_and_keys_stay(spark, data_dir):
     counts = {r[0]: r[1] for r in wh.row_counts().collect()}
     wh.load_grades(src)
     assert {r[0]: r[1] for r in wh.row_counts().collect()} == counts
+
+
+def test_load_report_counts_reads_and_writes(spark, data_dir):
+    src = SchoolSources(spark, f"{data_dir}/sf0.001")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    wh.ensure_tables()
+    wh.load_grades(src)
+    report = {(r["kind"], r["table_name"]): r["rows"] for r in wh.load_report().collect()}
+    assert report[("read", "grid_lines")] == src.grid_lines.count()
+    assert report[("written", "fact_performance")] == wh.table("fact_performance").count()
+    assert report[("written", "dim_year")] == wh.table("dim_year").count()
