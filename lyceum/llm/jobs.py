@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyceum.llm import exact_dedup, sharding
+from lyceum.llm import exact_dedup, language_id, ppm, sharding, toxicity, word_scores
 
 SHARDS = 16
 
@@ -26,3 +26,34 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.assign_shards(_table(spark, folder, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _fold(id_col: str, folds: int) -> Column:
+    """A row's fold from 0 to ``folds`` - 1, by the checksum of its id as text."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; fold 1 of 3 is held out of training."""
+    docs, held_out = _table(spark, folder, "documents"), _fold("doc_id", 3) == 1
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                              (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; fold 1 of 3 is held out of training."""
+    docs, held_out = _table(spark, folder, "documents"), _fold("doc_id", 3) == 1
+    model = language_id.train(docs.where(~held_out))
+    return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_switches")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Context-model and unigram log-probabilities of every document; fold 1 of 5 is held out of training."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", _fold("doc_id", 5) == 1)
+    trie = ppm.train(docs.where("not held_out").select("text"))
+    scores = ppm.score(docs, trie).groupBy("doc_id").agg(F.sum("score").alias("score"))
+    base = word_scores.score(docs, "not held_out")
+    return (base.join(scores, base["doc_id"].eqNullSafe(scores["doc_id"])).drop(scores["doc_id"])
+            .select("doc_id", (_fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                    "base_score", "score"))
