@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyceum.llm import exact_dedup, language_id, ppm, sharding, toxicity, word_scores
+from lyceum.llm import exact_dedup, language_id, near_dedup, ppm, sentence_pieces, sharding, toxicity, word_scores
 
 SHARDS = 16
 
@@ -57,3 +59,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (base.join(scores, base["doc_id"].eqNullSafe(scores["doc_id"])).drop(scores["doc_id"])
             .select("doc_id", (_fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                     "base_score", "score"))
+
+
+def piece_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Token ids of every document; each text is decoded again and compared with its source."""
+    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentence_pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), sentence_pieces.read_vocabulary(path))
+    return encoded.select("row.doc_id", "tokens", "n_tokens")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 85 % or more shared three-word shingles."""
+    return near_dedup.near_groups(_table(spark, folder, "documents"), words=3, percent=85)

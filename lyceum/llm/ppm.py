@@ -119,7 +119,7 @@ def count_strings(texts: DataFrame) -> DataFrame:
 
         for batch in text_blocks(batches, "text"):
             held.append(np.unique(byte_strings(*text_bytes(batch.column("text")))[0], return_counts=True))
-            if sum(len(g) for g, _ in held) > 4_000_000:
+            if sum(len(g) for g, _ in held) > 2_000_000:
                 yield merged()
         if held:
             yield merged()

@@ -19,12 +19,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lyceum.llm.texts import lower_ascii, span_hashes, text_blocks, text_bytes, word_spans
 
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 2_000_000
 FREQUENT = 4000
 NULL_ID = -(1 << 63)
 
@@ -89,7 +90,8 @@ def score(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: str = "
             sums = np.stack([np.bincount(text, minlength=n) + 1.0,
                              np.bincount(text[quick], common_counts[at[quick]] > 0, n) + (train_texts > 0),
                              np.bincount(text[quick], logs[at[quick]], n) + end_log])
-            out = [(-1 - turn % buckets, ids.tobytes(), b"", sums.tobytes(), b"")]
+            block = (TaskContext.get().partitionId() << 32) + turn
+            out = [(-1 - turn % buckets, block, ids.tobytes(), b"", sums.tobytes(), b"")]
             hashes, text = hashes[~quick], text[~quick]
             bucket = (hashes >> np.uint64(65 - buckets.bit_length())).astype(np.uint32)
             order = np.argsort(bucket, kind="stable")
@@ -98,37 +100,54 @@ def score(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: str = "
             for b, (x, y) in enumerate(zip(cuts, cuts[1:])):
                 if y > x:
                     here, place = np.unique(text[x:y], return_inverse=True)
-                    out.append((b, ids[here].tobytes(), hashes[x:y].tobytes(),
+                    out.append((b, block, here.tobytes(), hashes[x:y].tobytes(),
                                 place.astype(np.min_scalar_type(n)).tobytes(), np.packbits(trained[here]).tobytes()))
-            kinds = [pa.int32(), *[pa.binary()] * 4]
+            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)],
-                                             ["bucket", "ids", "hashes", "values", "trained"])
+                                             ["bucket", "block", "texts", "hashes", "values", "trained"])
 
     def settle(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """What a bucket's words add to each text, and a row with the number of words seen in training."""
-        hashes, text, texts, trained, before = [], [], [], [], 0
+        """What a bucket's words add to the texts of each block, packed; and how many of them training has seen."""
+        hashes, text, trained, blocks, before = [], [], [], [], [0]
         for frame in frames:
+            if key[0] < 0:
+                yield frame[["block", "texts", "values"]].assign(kinds=-1)
+                continue
             for row in frame.itertuples():
-                ids = np.frombuffer(row.ids, np.int64)
-                if key[0] < 0:
-                    yield pd.DataFrame(dict(zip(names, [ids, False, 0, *np.frombuffer(row.values, float).reshape(3, -1)])))
-                    continue
+                n = len(row.texts) // 8
                 hashes.append(np.frombuffer(row.hashes, np.uint64))
-                text.append(np.frombuffer(row.values, f"u{len(row.values) // len(hashes[-1])}").astype(np.int64) + before)
-                texts.append(ids)
-                trained.append(np.unpackbits(np.frombuffer(row.trained, np.uint8))[:len(ids)])
-                before += len(ids)
-        if texts:
-            text, ids, trained = np.concatenate(text), np.concatenate(texts), np.concatenate(trained)
+                text.append(np.frombuffer(row.values, f"u{len(row.values) // len(hashes[-1])}").astype(np.int64) + before[-1])
+                trained.append(np.unpackbits(np.frombuffer(row.trained, np.uint8))[:n])
+                blocks.append((row.block, row.texts))
+                before.append(before[-1] + n)
+        if blocks:
+            text, trained = np.concatenate(text), np.concatenate(trained)
             distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
             count = np.bincount(at[trained[text] == 1], minlength=len(distinct))
-            known, log = np.bincount(text, (count > 0)[at], before), np.bincount(text, np.log10(count + 0.5)[at], before)
-            yield pd.DataFrame(dict(zip(names, [ids, False, 0, 0.0, known, log])))
-            yield pd.DataFrame(dict(zip(names, [[0], True, (count > 0).sum(), 0.0, 0.0, 0.0])))
+            sums = np.stack([np.bincount(text, (count > 0)[at], before[-1]),
+                             np.bincount(text, np.log10(count + 0.5)[at], before[-1])])
+            values = [sums[:, x:y].tobytes() for x, y in zip(before, before[1:])]
+            yield pd.DataFrame({"block": [b for b, _ in blocks], "texts": [t for _, t in blocks], "values": values,
+                                "kinds": [int((count > 0).sum()), *[0] * (len(blocks) - 1)]})
+
+    def total(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The figures of a block's texts, and a row with the number of words that training has seen."""
+        ids, sums, kinds, parts = None, None, 0, []
+        for row in (row for frame in frames for row in frame.itertuples()):
+            if row.kinds < 0:
+                ids, sums = np.frombuffer(row.texts, np.int64), np.frombuffer(row.values, float).reshape(3, -1).copy()
+            else:
+                parts.append((np.frombuffer(row.texts, np.int64), np.frombuffer(row.values, float).reshape(2, -1)))
+                kinds += row.kinds
+        for texts, values in parts:
+            sums[1:, texts] += values
+        yield pd.DataFrame(dict(zip(names, [ids, False, 0, *sums])))
+        yield pd.DataFrame(dict(zip(names, [[0], True, kinds, 0.0, 0.0, 0.0])))
 
     names = ["id", "about_words", "kinds", "tokens", "known", "log"]
-    parts = (rows.mapInArrow(deal, "bucket int, ids binary, hashes binary, values binary, trained binary")
-             .groupBy("bucket").applyInPandas(settle, "id long, about_words boolean, kinds long, tokens double, known double, log double")
+    parts = (rows.mapInArrow(deal, "bucket int, block long, texts binary, hashes binary, values binary, trained binary")
+             .groupBy("bucket").applyInPandas(settle, "block long, texts binary, values binary, kinds long")
+             .groupBy("block").applyInPandas(total, "id long, about_words boolean, kinds long, tokens double, known double, log double")
              .groupBy("id", "about_words").agg(*[F.sum(c).alias(c) for c in names[2:]]).checkpoint())
     kinds = parts.where("about_words").agg(F.sum("kinds")).first()[0] or 0
     kinds += int((common_counts > 0).sum()) + (train_texts > 0)
