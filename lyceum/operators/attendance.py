@@ -40,6 +40,10 @@ def seen_dates(journal_raw: DataFrame) -> DataFrame:
     return journal.groupBy("student").agg(F.collect_set("session_date").alias("dates"))
 
 
+class NoSchoolDays(ValueError):
+    """The journal has no session on any school day, so no absence can be inferred."""
+
+
 @dataclass(frozen=True)
 class JournalSpan:
     """First and last session date of the journal, and whether any fell on a school day."""
@@ -217,7 +221,7 @@ def prepare_absences(spark: SparkSession, journal_raw: DataFrame, dim_day_df: Da
     days = school_dates(dim_day_df)
     span_info = journal_span(seen, [d for _, d in days])
     if not span_info.on_school_day:
-        raise ValueError("no journal row falls on a school day of the calendar")
+        raise NoSchoolDays("no journal row falls on a school day of the calendar")
     span = [(sk, d) for sk, d in days if span_info.first <= d <= span_info.last]
     return AbsenceInputs(seen, span, span_info)
 

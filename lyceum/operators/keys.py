@@ -29,14 +29,16 @@ def distributed_dense_keys(df: DataFrame, order: Sequence[str], key: str, start:
     Rows are range-partitioned on the order columns and sorted within each
     partition; each row's position inside its partition plus the row count of
     all earlier partitions gives its key.  Only one small row per partition
-    (its count) meets in a single task.  ``order`` must identify rows uniquely
-    so the numbering is the same whenever a partition is recomputed.
+    (its count) meets in a single task.  The partitioned rows are stored once in
+    the checkpoint folder: range boundaries come from a sample, so counting and
+    numbering two separate evaluations would disagree.  ``order`` must identify
+    rows uniquely for the numbering to be the same in every run.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)).checkpoint())
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

@@ -7,6 +7,8 @@ Test pupils (oid ending in hex digit 0-3) are never used for training.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lyceum.settings import DEFAULT_CALENDAR, SchoolCalendar
 from lyceum.sources.school import read_journal
 
 
@@ -23,11 +26,15 @@ def is_test_pupil(oid: Column) -> Column:
 
 
 def dropout_features(students: DataFrame, journal_raw: DataFrame, enriched: DataFrame,
-                     absences: DataFrame) -> DataFrame:
-    """Per pupil: attendance span and volume, absences and marks; 0 when never seen."""
+                     absences: DataFrame, calendar: SchoolCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Per pupil: attendance span and volume, absences and marks; 0 when never seen.
+
+    Sessions count from a month before the school year to a month after it, which
+    leaves out mistyped dates.
+    """
     j = read_journal(journal_raw)
-    school = j.where(F.col("session_date").between(F.lit("2000-01-01").cast("date"),
-                                                   F.lit("2100-01-01").cast("date")))
+    school = j.where(F.col("session_date").between(F.lit(calendar.start - dt.timedelta(days=31)),
+                                                   F.lit(calendar.end + dt.timedelta(days=31))))
     att = school.groupBy("student").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("session_date").alias("days"),
         F.min("session_date").alias("first_day"), F.max("session_date").alias("last_day"))

@@ -74,10 +74,12 @@ def attendance_panels(rows: DataFrame) -> DataFrame:
 
 
 def attendance_dashboard(rows: DataFrame, options: DataFrame) -> DataFrame:
-    grid = rp.absence_grid(rows).select(F.lit("grid").alias("panel"), "position",
-                                        F.col("student_full_name_arab").alias("label"),
-                                        F.col("row_total").cast("double").alias("value"),
-                                        F.lit(None).cast("double").alias("second_value"))
+    """Panels as rows; ``grid`` has the totals of its 20 pupils and ``grid_<weekday>`` their split."""
+    columns = {"grid": "row_total"} | {f"grid_{c}": c for c, _ in rp.WEEKDAY_COLUMNS}
+    cells = F.array(*[F.struct(F.lit(panel).alias("panel"), F.col(c).cast("double").alias("value"))
+                      for panel, c in columns.items()])
+    grid = (rp.absence_grid(rows).select("position", F.col("student_full_name_arab").alias("label"), F.inline(cells))
+            .select("panel", "position", "label", "value", F.lit(None).cast("double").alias("second_value")))
     opts = options.select(F.concat(F.lit("option_"), "facet").alias("panel"), "position",
                           F.col("value").alias("label"), F.lit(None).cast("double").alias("value"),
                           F.lit(None).cast("double").alias("second_value"))

@@ -7,6 +7,7 @@ work grows with the tables it reads.
 
 from __future__ import annotations
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -441,16 +442,18 @@ def adhoc_sql(spark: SparkSession, root: str, statement: str = EXAMPLE_SQL) -> D
 
     Use ``preview(df)`` for the first 20 rows.
     """
-    text = statement.strip().lstrip("(").lower()
-    if not (text.startswith("select") or text.startswith("with")):
-        raise ValueError("only SELECT statements are run")
     g, m = grades(spark, root), attendance(spark, root)
     views = {"dim_year": g.dims.year, "dim_semester": g.dims.semester, "dim_level": g.dims.level,
              "dim_branch": g.dims.branch, "dim_content": g.dims.content, "fact_performance": g.fact,
              "mart_performance": g.mart, "dim_zone": m.zone, "dim_student": m.student, "dim_month": m.month,
-             "dim_week": m.week, "dim_day": m.day}
+             "dim_week": m.week, "dim_day": m.day, "dim_weather": m.weather, "fact_absence": m.fact,
+             "mart_attendance": m.mart}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
+    try:
+        spark.sql(f"SELECT * FROM (\n{statement}\n)")  # the grammar admits nothing but a query here
+    except ParseException as error:
+        raise ValueError("only SELECT statements are run") from error
     return spark.sql(statement)
 
 

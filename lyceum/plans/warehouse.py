@@ -216,7 +216,8 @@ class Warehouse:
         weather = self.merge_dimension(
             "dim_weather", att.dim_weather(src.weather_days, lo, hi).drop("weather_sk"),
             [F.col("weather_date").asc_nulls_first()])
-        fact = att.fact_absence(spark, inputs, student, weather)
+        # Computed before either table is switched, so a failure leaves both as they were.
+        fact = att.fact_absence(spark, inputs, student, weather).checkpoint()
         self.replace_table("dim_day", day)
         self.replace_table("fact_absence", fact)
 

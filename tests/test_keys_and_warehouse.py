@@ -64,3 +64,10 @@ def test_load_report_counts_reads_and_writes(spark, data_dir):
     assert report[("read", "grid_lines")] == src.grid_lines.count()
     assert report[("written", "fact_performance")] == wh.table("fact_performance").count()
     assert report[("written", "dim_year")] == wh.table("dim_year").count()
+
+
+def test_distributed_keys_are_dense_over_stored_rows(spark, tmp_path):
+    rows = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("oid"), F.repeat(F.lit("x"), 50).alias("pad"), "id")
+    rows.write.parquet(str(tmp_path / "rows"))
+    keyed = distributed_dense_keys(spark.read.parquet(str(tmp_path / "rows")), ["oid"], "sk").orderBy("oid").select("sk").collect()
+    assert [r["sk"] for r in keyed] == list(range(1, 20_001))
