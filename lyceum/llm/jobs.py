@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.llm import exact_dedup, language_id, near_dedup, ppm, sentence_pieces, sharding, toxicity, word_scores
+from lyceum.session import checkpoint_root
 
 SHARDS = 16
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    checkpoint_root(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
