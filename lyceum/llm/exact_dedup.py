@@ -39,9 +39,9 @@ def text_digest(text: pa.Array) -> pa.Array:
 
 
 def _slots(digests: pa.Array, slots: int) -> np.ndarray:
-    """The filter slots of each digest, one row per digest."""
-    words = np.frombuffer(b"".join(digests.to_pylist()), "<u4").reshape(-1, 8)
-    return words[:, :PROBES] & np.uint32(slots - 1)
+    """The filter slots of each digest, one row per digest: one for every four bytes, PROBES at most."""
+    words = np.frombuffer(b"".join(digests.to_pylist()), "<u4")
+    return (words.reshape(len(digests), -1) if len(digests) else words.reshape(0, PROBES))[:, :PROBES] & np.uint32(slots - 1)
 
 
 def repeated_slots(digests: DataFrame, rows: int) -> tuple[np.ndarray, int]:

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyceum.llm import exact_dedup, language_id, near_dedup, ppm, sentence_pieces, sharding, toxicity, word_scores
+from lyceum.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    near_dedup,
+    ppm,
+    repeated_passages,
+    sentence_pieces,
+    sharding,
+    toxicity,
+    word_scores,
+)
 from lyceum.session import checkpoint_root
 
 SHARDS = 16
@@ -71,3 +82,13 @@ def piece_tokens(spark: SparkSession, folder: str, model: str | None = None) ->
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 85 % or more shared three-word shingles."""
     return near_dedup.near_groups(_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, edited in at most a fifth of its bytes."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more that occur elsewhere too."""
+    return repeated_passages.remove_repeats(_table(spark, folder, "documents")).drop("kept")

@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from lyceum.llm.texts import lower_ascii, span_hashes, text_blocks, text_bytes, word_spans
 
@@ -208,5 +209,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names[best], pa.string()), pa.array(score),
                                               pa.array(switches)], ["id", "lang_pred", "score", "n_switches"])
 
-    schema = f"id {dict(rows.dtypes)['id']}, lang_pred string, score double, n_switches long"
+    schema = StructType([rows.schema["id"], StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         StructField("n_switches", LongType())])
     return rows.mapInArrow(label, schema).withColumnRenamed("id", id_col)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a language; nothing is shuffled."""
+    whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    return identify(whole, model, "row", "text").where(F.col("lang_pred") != UNKNOWN).select("row.*")

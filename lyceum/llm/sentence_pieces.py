@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from lyceum.llm.texts import mix, text_blocks, text_bytes
@@ -177,16 +178,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", chec
                 raise ValueError("a text does not survive encoding and decoding")
             yield pa.RecordBatch.from_arrays([batch.column("row"), tokens, tokens.value_lengths()], ["row", "tokens", "n_tokens"])
 
-    return packed.mapInArrow(apply, f"row {dict(packed.dtypes)['row']}, tokens array<int>, n_tokens int")
+    schema = StructType([packed.schema["row"], StructField("tokens", ArrayType(IntegerType())), StructField("n_tokens", IntegerType())])
+    return packed.mapInArrow(apply, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, tokens_col: str = "tokens") -> DataFrame:
     """``encoded`` with one more column, ``decoded``: the text of its tokens."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(StringType())
     def text(tokens: pa.Array) -> pa.Array:
-        whole = pa.ListArray.from_arrays(tokens.offsets, tokens.values) if tokens.offset == 0 else pa.concat_arrays([tokens])
-        return decode_column(whole, shared.value)
+        return decode_column(tokens, shared.value)
 
     return encoded.withColumn("decoded", text(tokens_col))
