@@ -27,14 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyceum.llm.exact_dedup import _slots, repeated_slots
+from lyceum.llm.exact_dedup import repeated_slots
 from lyceum.llm.texts import mix, span_hashes, text_blocks, text_bytes
 
 LENGTH, WINDOW = 400, 64
 SIDE = WINDOW - 1
 CORE = LENGTH - SIDE
 KEY = 8 + 2 * SIDE
-RUN = 150_000
+BLOCK, RUN, SPANS = 1 << 20, 60_000, 100_000
 OUTSIDE = 0xFF  # fills up keys where a text begins or ends; UTF-8 never uses it
 
 
@@ -53,8 +53,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     np.add.at(whole, offsets[1:][long] - LENGTH + 1, -1)
     starts = np.flatnonzero(np.cumsum(whole[:-1]) > 0)
     picked = (least[starts] & np.uint64((1 << 31) - 1)).astype(np.int64)
-    text = np.searchsorted(offsets, starts, "right")
-    new = np.flatnonzero((np.diff(picked, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+    new = np.flatnonzero(np.diff(picked, prepend=-1))
     place, first = picked[new], starts[new]
     last = starts[np.append(new[1:], len(starts)) - 1] if len(new) else first
     return place, first, last, span_hashes(data, place, place + CORE)
@@ -63,8 +62,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _keys(data: np.ndarray, offsets: np.ndarray, place: np.ndarray, core: np.ndarray) -> np.ndarray:
     """Sort keys, one row of KEY bytes per anchor."""
     text = np.searchsorted(offsets, place, "right") - 1
-    reach = np.concatenate([np.arange(-SIDE, 0), np.arange(CORE, LENGTH)])
-    at = place[:, None] + reach
+    reach = np.concatenate([np.arange(-SIDE, 0), np.arange(CORE, LENGTH)]).astype(np.int32)
+    at = place.astype(np.int32)[:, None] + reach
     inside = (at >= offsets[text][:, None]) & (at < offsets[text + 1][:, None])
     sides = np.where(inside, data[np.where(inside, at, 0)], OUTSIDE).astype(np.uint8)
     return np.concatenate([core.astype(">u8").view(np.uint8).reshape(-1, 8), sides], axis=1)
@@ -162,12 +161,11 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     ranges = 1 << max(3, (size >> 24).bit_length())
 
     def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, "text"):
+        for batch in text_blocks(batches, "text", BLOCK):
             core = anchors(*text_bytes(batch.column("text")))[3]
-            yield pa.RecordBatch.from_arrays([pa.array(core.tobytes()[i:i + 8] for i in range(0, 8 * len(core), 8))]
-                                             if len(core) else [pa.array([], pa.binary())], ["digest"])
+            yield pa.RecordBatch.from_arrays([pa.array([core.tobytes()], pa.binary())], ["digest"])
 
-    bitmap, slots = repeated_slots(rows.select("text").mapInArrow(cores, "digest binary"), size // (WINDOW // 2))
+    bitmap, slots = repeated_slots(rows.select("text").mapInArrow(cores, "digest binary"), size // (WINDOW // 2), width=8)
     shared = spark.sparkContext.broadcast(bitmap)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +183,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 3])],
                                               ["part", "shared", "rest", "refs"])
 
-        for batch in text_blocks(batches, "text"):
+        for batch in text_blocks(batches, "text", BLOCK):
             data, offsets = text_bytes(batch.column("text"))
             place, first, last, core = anchors(data, offsets)
             at = core.view("<u4").reshape(-1, 2) & np.uint32(slots - 1)
@@ -210,7 +208,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             if common < 8:
                 spans.extend(_settle(group))
                 group = []
-                if len(spans) > 500_000:
+                if len(spans) > SPANS:
                     yield pd.DataFrame(spans, columns=["id", "begin", "end"])
                     spans = []
             if common < KEY or not group:
@@ -235,7 +233,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .agg(F.collect_list("begin").alias("begin"), F.collect_list("end").alias("end")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, "text"):
+        for batch in text_blocks(batches, "text", BLOCK):
             out = []
             for text, begin, end in zip(*(batch.column(c).to_pylist() for c in ("text", "begin", "end"))):
                 raw = (text or "").encode()
