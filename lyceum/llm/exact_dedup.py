@@ -44,10 +44,10 @@ def _slots(digests: pa.Array, slots: int, width: int = 32) -> np.ndarray:
     return words[:, :PROBES] & np.uint32(slots - 1)
 
 
-def repeated_slots(digests: DataFrame, rows: int, width: int = 32) -> tuple[np.ndarray, int]:
+def repeated_slots(digests: DataFrame, rows: int, digest_bytes: int = 32) -> tuple[np.ndarray, int]:
     """A bitmap of the slots that at least two digests hit, and the number of slots.
 
-    ``digests`` has one binary column of one or more digests of ``width`` bytes.  The bitmap takes at most MAX_SLOTS / 8
+    ``digests`` has one binary column of one or more digests of ``digest_bytes`` bytes.  The bitmap takes at most MAX_SLOTS / 8
     bytes; tasks send slot numbers, and each slice of the filter is merged by itself.
     """
     slots = 1 << max(16, min(MAX_SLOTS.bit_length() - 1, (rows * SLOTS_PER_ROW).bit_length()))
@@ -56,7 +56,7 @@ def repeated_slots(digests: DataFrame, rows: int, width: int = 32) -> tuple[np.n
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # A row's own probes may fall into one slot; it then counts once there.
-            own = np.sort(_slots(batch.column(0), slots, width), axis=1)
+            own = np.sort(_slots(batch.column(0), slots, digest_bytes), axis=1)
             first = np.ones(own.shape, bool)
             first[:, 1:] = own[:, 1:] != own[:, :-1]
             flat = np.sort(own[first])

@@ -165,7 +165,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             core = anchors(*text_bytes(batch.column("text")))[3]
             yield pa.RecordBatch.from_arrays([pa.array([core.tobytes()], pa.binary())], ["digest"])
 
-    bitmap, slots = repeated_slots(rows.select("text").mapInArrow(cores, "digest binary"), size // (WINDOW // 2), width=8)
+    bitmap, slots = repeated_slots(rows.select("text").mapInArrow(cores, "digest binary"), size // (WINDOW // 2), digest_bytes=8)
     shared = spark.sparkContext.broadcast(bitmap)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
