@@ -118,10 +118,11 @@ def encode_column(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     data, offsets = text_bytes(texts)
     n, sizes = len(offsets) - 1, np.diff(offsets)
     full = sizes > 0
-    shift = np.cumsum(full)
-    line = np.full(len(data) + int(full.sum()), 0x20, np.uint8)
-    line[np.arange(len(data)) + np.repeat(shift, sizes)] = data
-    bounds = offsets + np.concatenate([[0], shift])
+    bounds = offsets + np.concatenate([[0], np.cumsum(full)])
+    given = np.ones(len(data) + int(full.sum()), bool)
+    given[bounds[:-1][full]] = False
+    line = np.full(len(given), 0x20, np.uint8)
+    line[given] = data
     # Words begin at a space that follows something else, and at each text's start.
     blank = line == 0x20
     begin = blank.copy()
