@@ -130,3 +130,15 @@ def build_calendar(spark: SparkSession, dim_semester: DataFrame,
     week = dim_week(spark, month, calendar)
     day = dim_day(spark, week, calendar)
     return month, week, day
+
+
+def announced_holidays(holidays: DataFrame) -> DataFrame:
+    """One row per date that an announced closure covers, named by the closure listed last.
+
+    A closure without a listing time comes before all others; among equals the
+    largest oid wins.  Ranges that lack a day or run backwards cover nothing.
+    """
+    days = holidays.where(F.col("first_day") <= F.col("last_day")).select(
+        F.explode(F.sequence("first_day", "last_day")).alias("holiday_date"), "name", "listed_on", "oid")
+    return days.groupBy("holiday_date").agg(
+        F.max_by("name", F.struct("listed_on", "oid")).alias("holiday_name"))

@@ -229,7 +229,11 @@ def fact_performance(grid_lines: DataFrame, grids: DataFrame, study_plans: DataF
     per fact key, so both shuffles carry partial sums only.
     """
     placed = placed_grids(grids, study_plans, school_periods, school_years)
-    keyed = keyed_grids(placed, dims)
+    return fact_rows(grid_lines, keyed_grids(placed, dims), scale)
+
+
+def fact_rows(grid_lines: DataFrame, keyed: DataFrame, scale: GradeScale = DEFAULT_SCALE) -> DataFrame:
+    """Fact rows of the given assessments, which carry their fact keys."""
     totals = grid_totals(grid_lines, scale).join(keyed, "grid")
     agg = totals.groupBy(*FACT_KEYS).agg(F.sum("grade_sum").alias("s"), F.sum("n").alias("n"),
                                           F.sum("n_pass").alias("p"))

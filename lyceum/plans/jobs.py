@@ -17,6 +17,7 @@ from lyceum.operators import analytics as an
 from lyceum.operators import attendance as att
 from lyceum.operators import constraints as cc
 from lyceum.operators import calendar as cal
+from lyceum.operators import classes as cl
 from lyceum.operators import grades as gr
 from lyceum.operators import quality as qa
 from lyceum.operators import models as ml
@@ -541,3 +542,21 @@ def late_mark_edits(spark: SparkSession, root: str, days: float = 30.0) -> DataF
     """Marks edited more than ``days`` after their assessment was created."""
     src = sources(spark, root)
     return qa.late_mark_edits(src.grid_lines, src.grids, days)
+
+
+def holiday_days(spark: SparkSession, root: str) -> DataFrame:
+    """Every announced holiday date with the name that wins where announcements overlap."""
+    return cal.announced_holidays(sources(spark, root).holidays)
+
+
+def teacher_load(spark: SparkSession, root: str) -> DataFrame:
+    """Marks entered per assessment and week, with the teacher in charge."""
+    src = sources(spark, root)
+    return cl.teacher_load(src.grid_lines, src.grids, src.grid_staff)
+
+
+def report_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Each pupil's mean per subject and term, set against the class."""
+    src = sources(spark, root)
+    placed = gr.placed_grids(src.grids, src.study_plans, src.school_periods, src.school_years)
+    return cl.report_cards(src.grid_lines, placed, src.grid_staff)

@@ -475,3 +475,33 @@ SELECT l.oid, l.content_evaluation_grid, l.student, g.created_on, l.modified_on,
 FROM grid_lines l JOIN grids g ON g.oid = l.content_evaluation_grid
 WHERE l.modified_on IS NOT NULL AND g.created_on IS NOT NULL
   AND (epoch_us(l.modified_on) - epoch_us(g.created_on)) / 86400000000.0 > 30"""
+
+HOLIDAY_DAYS_SQL = """
+SELECT holiday_date, holiday_name FROM (
+  SELECT CAST(d AS DATE) AS holiday_date, name AS holiday_name,
+         row_number() OVER (PARTITION BY d ORDER BY listed_on DESC NULLS LAST, oid DESC) AS position
+  FROM (SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS d
+        FROM holidays WHERE first_day <= last_day))
+WHERE position = 1"""
+
+TEACHER_LOAD_SQL = f"""
+SELECT l.grid, l.week_start, s.teacher, l.marks,
+       CAST(date_diff('day', date_trunc('week', g.created_on), l.week_start) / 7 AS INTEGER) AS weeks_after
+FROM (SELECT content_evaluation_grid AS grid, CAST(date_trunc('week', modified_on) AS DATE) AS week_start,
+             count(*) AS marks
+      FROM grid_lines
+      WHERE content_evaluation_grid IS NOT NULL AND modified_on IS NOT NULL AND {_strip('note')} <> ''
+      GROUP BY ALL) l
+LEFT JOIN grids g ON g.oid = l.grid LEFT JOIN grid_staff s ON s.grid = l.grid"""
+
+REPORT_CARDS_SQL = _GRADES + """, cards AS (
+  SELECT l.student, s.school_class, e.year_natural_key, e.semester_code, e.content,
+         round(avg(e.grade), 6) AS avg_grade, count(*) AS marks
+  FROM enrich e JOIN grid_lines l ON l.oid = e.oid LEFT JOIN grid_staff s ON s.grid = l.content_evaluation_grid
+  WHERE l.student IS NOT NULL AND e.semester_code IN ('S1', 'S2', 'S3')
+  GROUP BY ALL)
+SELECT *, count(*) OVER g AS pupils, avg(avg_grade) OVER g AS class_avg, min(avg_grade) OVER g AS class_min,
+       max(avg_grade) OVER g AS class_max,
+       rank() OVER (PARTITION BY school_class, year_natural_key, semester_code, content
+                    ORDER BY avg_grade DESC) AS class_rank
+FROM cards WINDOW g AS (PARTITION BY school_class, year_natural_key, semester_code, content)"""

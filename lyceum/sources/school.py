@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, FloatType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+    ArrayType, DateType, FloatType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
 
@@ -38,6 +38,10 @@ SCHEMAS: dict[str, StructType] = {
     "presence_journal": StructType(_strings("oid", "student")
                                    + [StructField("start", TimestampNTZType()),
                                       StructField("recorded_at", TimestampNTZType())]),
+    "holidays": StructType([StructField("oid", StringType()), StructField("first_day", DateType()),
+                            StructField("last_day", DateType()), StructField("name", StringType()),
+                            StructField("listed_on", TimestampNTZType())]),
+    "grid_staff": StructType(_strings("grid", "teacher", "school_class")),
     "questions": StructType([StructField("question_id", LongType()),
                              StructField("asked_at", TimestampNTZType()),
                              StructField("question", StringType())]),

@@ -19,32 +19,42 @@ def marks_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
 
 
-def grade_upsert_stream(stream: DataFrame, src: SchoolSources, warehouse: Warehouse, checkpoint: str,
-                        scale: GradeScale = DEFAULT_SCALE) -> StreamingQuery:
-    """Recompute every fact row touched by new marks and replace it in the stored fact.
-
-    The assessments and dimensions are static; marks meet them in a
-    stream-static join.  Running sums per fact key live in the state store,
-    so each changed row is recomputed from all marks seen so far.  Each
-    micro-batch writes the stored fact anew: unchanged rows plus the changed
-    ones, and a replayed batch gives the same table.
+def latest_marks(seen: DataFrame) -> DataFrame:
+    """The last edit of every mark; of equal edit times the one that arrived last."""
+    columns = SCHEMAS["grid_lines"].fieldNames()
+    return (seen.groupBy("oid")
+            .agg(F.max_by(F.struct(*columns), F.struct("modified_on", "batch_id")).alias("mark"))
+            .select("mark.*"))
+
+
+def grade_upsert_stream(stream: DataFrame, src: SchoolSources, warehouse: Warehouse, marks_sink: str,
+                        checkpoint: str, scale: GradeScale = DEFAULT_SCALE) -> StreamingQuery:
+    """Recompute every fact row touched by new or edited marks and replace it in the stored fact.
+
+    Each micro-batch stores its marks in its own folder of ``marks_sink``,
+    overwritten on a replay.  A fact row is touched when any version of an
+    arriving mark belongs to it, so a mark that moved or became invalid leaves
+    its old row.  Touched rows are computed anew from the last version of every
+    mark seen so far; a row without marks disappears.
     """
     warehouse.ensure_tables()
     warehouse.load_grade_dimensions(src)
-    dims = warehouse.grade_dimensions()
     placed = gr.placed_grids(src.grids, src.study_plans, src.school_periods, src.school_years)
-    keyed = gr.keyed_grids(placed, dims)
-    marks = gr.clean_grades(stream, scale).withColumnRenamed("content_evaluation_grid", "grid")
-    running = (marks.join(F.broadcast(keyed), "grid")
-               .groupBy(*gr.FACT_KEYS)
-               .agg(F.sum("grade").alias("s"), F.count(F.lit(1)).alias("n"),
-                    F.count_if(F.col("grade") >= scale.pass_mark).alias("p")))
+    keyed = gr.keyed_grids(placed, warehouse.grade_dimensions()).checkpoint()
+    keys = list(gr.FACT_KEYS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*gr.FACT_KEYS, *gr.figures(F.col("s"), F.col("n"), F.col("p")))
-        kept = warehouse.table("fact_performance").join(changed.select(*gr.FACT_KEYS), list(gr.FACT_KEYS),
-                                                         "left_anti")
+        spark = batch.sparkSession
+        own = f"{marks_sink}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(own)
+        seen = spark.read.parquet(marks_sink)
+        arrived = spark.read.schema(SCHEMAS["grid_lines"]).parquet(own).select("oid")
+        grids = (seen.join(arrived, "oid", "left_semi")
+                 .select(F.col("content_evaluation_grid").alias("grid")).distinct())
+        touched = keyed.join(grids, "grid", "left_semi").select(*keys).distinct().checkpoint()
+        changed = gr.fact_rows(latest_marks(seen), keyed.join(touched, keys, "left_semi"), scale)
+        kept = warehouse.table("fact_performance").join(touched, keys, "left_anti")
         warehouse.replace_table("fact_performance", kept.unionByName(changed))
 
-    return _run(running.writeStream.outputMode("update").foreachBatch(write)
+    return _run(stream.writeStream.outputMode("append").foreachBatch(write)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -54,13 +54,18 @@ def test_grade_upsert_restart_equals_batch_fact(spark, data_dir):
                                                       .cast("timestamp_ntz"), 1).otherwise(2))
     lines.where("_part = 1").drop("_part").coalesce(1).write.parquet(f"{base}/landing/0001")
     wh = Warehouse(spark, f"{base}/warehouse")
-    sg.grade_upsert_stream(sg.marks_stream(spark, f"{base}/landing/*"), src, wh, f"{base}/ckpt")
+    sg.grade_upsert_stream(sg.marks_stream(spark, f"{base}/landing/*"), src, wh, f"{base}/marks", f"{base}/ckpt")
     lines.where("_part = 2").drop("_part").coalesce(1).write.parquet(f"{base}/landing/0002")
-    sg.grade_upsert_stream(sg.marks_stream(spark, f"{base}/landing/*"), src, wh, f"{base}/ckpt")
+    sg.grade_upsert_stream(sg.marks_stream(spark, f"{base}/landing/*"), src, wh, f"{base}/marks", f"{base}/ckpt")
+    # Edits made up for the test: every third mark is sent again with another value.
+    edited = src.grid_lines.withColumn("_edit", F.crc32("oid") % 3 == 0).withColumn(
+        "note", F.when(F.col("_edit"), F.when(F.crc32("oid") % 2 == 0, "abs").otherwise("7,5")).otherwise(F.col("note")))
+    edited.where("_edit").drop("_edit").coalesce(1).write.parquet(f"{base}/landing/0003")
+    sg.grade_upsert_stream(sg.marks_stream(spark, f"{base}/landing/*"), src, wh, f"{base}/marks", f"{base}/ckpt")
     stored = sorted(tuple(r) for r in wh.mart_performance().collect())
     dims = gr.build_grade_dimensions(src.grids, src.study_plans, src.school_periods, src.school_years,
                                      src.subjects)
-    fact = gr.fact_performance(src.grid_lines, src.grids, src.study_plans, src.school_periods, src.school_years,
+    fact = gr.fact_performance(edited.drop("_edit"), src.grids, src.study_plans, src.school_periods, src.school_years,
                                dims)
     batch = sorted(tuple(r) for r in gr.mart_performance(fact, dims).collect())
     assert stored == batch
