@@ -95,18 +95,29 @@ def term_means(enriched: DataFrame) -> DataFrame:
         F.avg(F.when(sem == "S3", g)).alias("s3"))
 
 
-def grade_forecast(enriched: DataFrame) -> DataFrame:
+def grade_forecast(enriched: DataFrame, caution: float = 20.0) -> DataFrame:
     """(student, year_natural_key, predicted): third-term mean predicted from earlier terms.
 
-    A linear model on the earlier-term means, trained on pairs of pupils that
-    are not held out, clipped to the mark range.
+    The pupil's mean over both earlier terms is the starting point.  A linear
+    model learns a correction to it from pairs of pupils that are not held out:
+    a common shift, a pull towards the middle of the marks that is stronger for
+    pupils with few marks, and the trend between the terms.  ``caution`` counts
+    as that many training pairs without any correction, so few pairs change
+    little.  Predictions are clipped to the mark range.
     """
     pairs = term_means(enriched).where(F.col("s12").isNotNull() & F.col("s3").isNotNull())
-    feats = pairs.select("student", "year_natural_key", "s3", "s12",
-                         F.coalesce("s1", "s12").alias("f1"), F.coalesce("s2", "s12").alias("f2"))
-    data = VectorAssembler(inputCols=["s12", "f1", "f2"], outputCol="features").transform(feats).checkpoint()
+    middle = F.col("s12") - 10
+    feats = pairs.select("student", "year_natural_key", "s12", (F.col("s3") - F.col("s12")).alias("change"),
+                         F.lit(1.0).alias("shift"), (middle / 5).alias("middle"), (middle / F.col("n12")).alias("unsure"),
+                         F.coalesce((F.col("s2") - F.col("s1")) / 5, F.lit(0.0)).alias("trend"))
+    data = (VectorAssembler(inputCols=["shift", "middle", "unsure", "trend"], outputCol="features")
+            .transform(feats).checkpoint())
     train = data.where(~is_test_pupil(F.col("student")))
-    model = LinearRegression(featuresCol="features", labelCol="s3", regParam=0.1, elasticNetParam=0.0).fit(train)
+    known = train.count()
     test = data.where(is_test_pupil(F.col("student")))
-    pred = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(20.0))
+    if not known:
+        return test.select("student", "year_natural_key", F.col("s12").alias("predicted"))
+    model = LinearRegression(featuresCol="features", labelCol="change", fitIntercept=False, standardization=False,
+                             regParam=caution / known, elasticNetParam=0.0, solver="normal").fit(train)
+    pred = F.least(F.greatest(F.col("s12") + F.col("prediction"), F.lit(0.0)), F.lit(20.0))
     return model.transform(test).select("student", "year_natural_key", pred.alias("predicted"))

@@ -9,46 +9,49 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import avg_half_up
 from lyceum.operators import reports as rp
 
-PANEL_COLUMNS = ("panel", "position", "label", "value", "second_value")
+
+def _with_totals(panels: DataFrame, totals: dict[str, float | None]) -> DataFrame:
+    """The panels with a row for each total, also where a filter matches nothing."""
+    spark = panels.sparkSession
+    rows = spark.createDataFrame([(name, None, None, value, None) for name, value in totals.items()],
+                                 "panel string, position int, label string, value double, second_value double")
+    return (panels.unionByName(rows).groupBy("panel", "position", "label")
+            .agg(F.max("value").alias("value"), F.max("second_value").alias("second_value")))
 
 
 def performance_panels(rows: DataFrame) -> DataFrame:
-    """KPI, subject, year and level means and branch success in one grouping-sets pass."""
+    """KPI, row count, subject, year and level means and branch success in one grouping-sets pass."""
     g = rows.groupingSets([["content_name"], ["year_name"], ["level_name"], ["branch_name"], []],
                           "content_name", "year_name", "level_name", "branch_name").agg(
-        avg_half_up("avg_grade").alias("avg_grade"), avg_half_up("success_rate").alias("success_rate"),
-        F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("gid"))
-    panel = (F.when(F.col("gid") == 7, "by_subject").when(F.col("gid") == 11, "by_year")
-             .when(F.col("gid") == 13, "by_level").when(F.col("gid") == 14, "by_branch").otherwise("kpi"))
-    label = F.coalesce("content_name", "year_name", "level_name", "branch_name")
-    value = F.when(panel == "by_branch", F.col("success_rate")).otherwise(F.col("avg_grade")).cast("double")
-    second = F.when(panel == "kpi", F.col("success_rate").cast("double"))
-    out = g.select(panel.alias("panel"), label.alias("label"), value.alias("value"), second.alias("second_value"),
-                   F.col("rows"))
-    # A filter that matches nothing still returns the KPI row (with NULL means).
-    return out.select("panel", F.lit(None).cast("int").alias("position"), "label", "value", "second_value")
+        avg_half_up("avg_grade").cast("double").alias("grade"), avg_half_up("success_rate").cast("double").alias("rate"),
+        F.count(F.lit(1)).cast("double").alias("rows"), F.grouping_id().alias("gid"))
+
+    def cell(panel: str, value: str, second: Column = F.lit(None).cast("double")) -> Column:
+        return F.struct(F.lit(panel).alias("panel"), F.col(value).alias("value"), second.alias("second_value"))
+
+    cells = (F.when(F.col("gid") == 7, F.array(cell("by_subject", "grade"))).when(F.col("gid") == 11, F.array(cell("by_year", "grade")))
+             .when(F.col("gid") == 13, F.array(cell("by_level", "grade"))).when(F.col("gid") == 14, F.array(cell("by_branch", "rate")))
+             .otherwise(F.array(cell("kpi", "grade", F.col("rate")), cell("kpi_rows", "rows"))))
+    out = g.select(F.coalesce("content_name", "year_name", "level_name", "branch_name").alias("label"), F.inline(cells))
+    # Subjects are listed best first, years and levels by name.
+    best_first = F.when(F.col("panel") == "by_subject", -F.col("value")).asc_nulls_last()
+    place = F.row_number().over(Window.partitionBy("panel").orderBy(best_first, "label"))
+    position = F.when(F.col("panel").isin("by_subject", "by_year", "by_level"), place)
+    return _with_totals(out.select("panel", position.alias("position"), "label", "value", "second_value"),
+                        {"kpi": None, "kpi_rows": 0.0})
 
 
 def performance_dashboard(rows: DataFrame, options: DataFrame) -> DataFrame:
     opts = options.select(F.concat(F.lit("option_"), "facet").alias("panel"), "position",
                           F.col("value").alias("label"), F.lit(None).cast("double").alias("value"),
                           F.lit(None).cast("double").alias("second_value"))
-    kpi = rp.performance_kpi(rows).select(
-        F.lit("kpi_rows").alias("panel"), F.lit(None).cast("int").alias("position"), F.lit(None).cast("string")
-        .alias("label"), F.col("total_evaluations").cast("double").alias("value"),
-        F.lit(None).cast("double").alias("second_value"))
-    panels = performance_panels(rows).where(F.col("panel") != "kpi")
-    head = rp.performance_kpi(rows).select(
-        F.lit("kpi").alias("panel"), F.lit(None).cast("int").alias("position"), F.lit(None).cast("string")
-        .alias("label"), F.col("avg_grade").cast("double").alias("value"),
-        F.col("success_rate").cast("double").alias("second_value"))
-    return reduce(DataFrame.unionByName, [head, kpi, panels, opts])
+    return performance_panels(rows).unionByName(opts)
 
 
 def attendance_panels(rows: DataFrame) -> DataFrame:
@@ -67,10 +70,14 @@ def attendance_panels(rows: DataFrame) -> DataFrame:
              .when(F.col("gid") == 0b1111110, "by_temp_band").otherwise("total"))
     label = F.coalesce("day_name", "zone_description", "month_name", "condition", "temp_band")
     value = F.when(panel == "by_weekday", F.col("school_absences")).otherwise(F.col("absences"))
-    order = F.coalesce("day_number", "month_number")
-    return (g.select(panel.alias("panel"), order.cast("int").alias("position"), label.alias("label"),
-                     value.cast("double").alias("value"), F.lit(None).cast("double").alias("second_value"))
-            .where((F.col("panel") != "by_weekday") | F.col("value").isNotNull()))
+    cells = (g.select(panel.alias("panel"), F.coalesce("day_number", "month_number").alias("number"), label.alias("label"),
+                      value.cast("double").alias("value"), F.lit(None).cast("double").alias("second_value"))
+             .where((F.col("panel") != "by_weekday") | F.col("value").isNotNull()))
+    # Weekdays and months are listed in calendar order, zones by most absences.
+    most_first = F.when(F.col("panel") == "by_zone", -F.col("value")).asc_nulls_last()
+    place = F.row_number().over(Window.partitionBy("panel").orderBy(most_first, "number", "label"))
+    position = F.when(F.col("panel").isin("by_weekday", "by_zone", "by_month"), place)
+    return _with_totals(cells.select("panel", position.alias("position"), "label", "value", "second_value"), {"total": None})
 
 
 def attendance_dashboard(rows: DataFrame, options: DataFrame) -> DataFrame:

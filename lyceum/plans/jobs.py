@@ -48,6 +48,17 @@ def attendance(spark: SparkSession, root: str, calendar: SchoolCalendar = DEFAUL
     return AttendanceModel(spark, sources(spark, root), calendar)
 
 
+def performance_mart(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The performance mart as stored in warehouse ``folder``, or built from the extracts."""
+    return Warehouse(spark, folder).table("mart_performance") if folder else grades(spark, root).mart
+
+
+def attendance_mart(spark: SparkSession, root: str, folder: str | None = None,
+                    calendar: SchoolCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The attendance mart as stored in warehouse ``folder``, or built from the extracts by ``calendar``."""
+    return Warehouse(spark, folder).table("mart_attendance") if folder else attendance(spark, root, calendar).mart
+
+
 # ---------------------------------------------------------------- column rules
 
 def clean_grades(spark: SparkSession, root: str) -> DataFrame:
@@ -126,8 +137,8 @@ def mart_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_performance(spark: SparkSession, root: str, branch: str | None = None, level: str | None = None,
-                       semester: str | None = None, year: str | None = None) -> DataFrame:
-    return rp.filter_performance(grades(spark, root).mart, branch, level, semester, year)
+                       semester: str | None = None, year: str | None = None, folder: str | None = None) -> DataFrame:
+    return rp.filter_performance(performance_mart(spark, root, folder), branch, level, semester, year)
 
 
 def performance_kpi(spark: SparkSession, root: str, **filters) -> DataFrame:
@@ -159,13 +170,13 @@ def performance_summary(spark: SparkSession, root: str) -> DataFrame:
     return rp.performance_summary(grades(spark, root).fact)
 
 
-def success_for_year(spark: SparkSession, root: str, year: str = EXAMPLE_YEAR) -> DataFrame:
-    return rp.success_for_year(grades(spark, root).mart, year)
+def success_for_year(spark: SparkSession, root: str, year: str = EXAMPLE_YEAR, folder: str | None = None) -> DataFrame:
+    return rp.success_for_year(performance_mart(spark, root, folder), year)
 
 
 def compare_branches(spark: SparkSession, root: str, year: str = EXAMPLE_YEAR,
-                     semester: str = EXAMPLE_SEMESTER) -> DataFrame:
-    return rp.compare_branches(grades(spark, root).mart, year, semester)
+                     semester: str = EXAMPLE_SEMESTER, folder: str | None = None) -> DataFrame:
+    return rp.compare_branches(performance_mart(spark, root, folder), year, semester)
 
 
 def students_by_level(spark: SparkSession, root: str) -> DataFrame:
@@ -173,16 +184,16 @@ def students_by_level(spark: SparkSession, root: str) -> DataFrame:
     return rp.students_by_level(g.fact, g.dims.level)
 
 
-def top_results(spark: SparkSession, root: str) -> DataFrame:
-    return rp.top_results(grades(spark, root).mart)
+def top_results(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return rp.top_results(performance_mart(spark, root, folder))
 
 
-def worst_branch(spark: SparkSession, root: str) -> DataFrame:
-    return rp.worst_branch(grades(spark, root).mart)
+def worst_branch(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return rp.worst_branch(performance_mart(spark, root, folder))
 
 
-def worst_subject(spark: SparkSession, root: str) -> DataFrame:
-    return rp.worst_subject(grades(spark, root).mart)
+def worst_subject(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return rp.worst_subject(performance_mart(spark, root, folder))
 
 
 # ---------------------------------------------------------------- attendance model
@@ -237,8 +248,9 @@ def mart_attendance(spark: SparkSession, root: str, calendar: SchoolCalendar = D
 
 def filter_attendance(spark: SparkSession, root: str, student: str | None = None, day: str | None = None,
                       month: str | None = None, semester: str | None = None, year: str | None = None,
-                      zone: str | None = None) -> DataFrame:
-    return rp.filter_attendance(attendance(spark, root).mart, student, day, month, semester, year, zone)
+                      zone: str | None = None, folder: str | None = None,
+                      calendar: SchoolCalendar = DEFAULT_CALENDAR) -> DataFrame:
+    return rp.filter_attendance(attendance_mart(spark, root, folder, calendar), student, day, month, semester, year, zone)
 
 
 def absence_kpi(spark: SparkSession, root: str, **filters) -> DataFrame:
@@ -274,16 +286,16 @@ def attendance_filter_options(spark: SparkSession, root: str) -> DataFrame:
     return rp.attendance_filter_options(m.day, m.month, m.semester, m.year, m.zone)
 
 
-def top_zones(spark: SparkSession, root: str) -> DataFrame:
-    return rp.top_zones(attendance(spark, root).mart)
+def top_zones(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return rp.top_zones(attendance_mart(spark, root, folder))
 
 
-def worst_zone(spark: SparkSession, root: str) -> DataFrame:
-    return rp.worst_zone(attendance(spark, root).mart)
+def worst_zone(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return rp.worst_zone(attendance_mart(spark, root, folder))
 
 
-def worst_month(spark: SparkSession, root: str) -> DataFrame:
-    return rp.worst_month(attendance(spark, root).mart)
+def worst_month(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return rp.worst_month(attendance_mart(spark, root, folder))
 
 
 # ---------------------------------------------------------------- audits
@@ -413,14 +425,11 @@ def knowledge_index_build(spark: SparkSession, root: str, folder: str | None = N
 def answer_questions(spark: SparkSession, root: str, k: int = 3, index: DataFrame | None = None) -> DataFrame:
     """Route every question, retrieve its k nearest chunks and assemble the answer context."""
     src = sources(spark, root)
-    chunks = index if index is not None else tx.embed_text(tx.chunk_documents(src.documents)).withColumn(
-        "chunk_key", F.xxhash64("doc_id", "chunk_id"))
-    if "chunk_key" not in chunks.columns:
-        chunks = chunks.withColumn("chunk_key", F.xxhash64("doc_id", "chunk_id"))
-    chunks = chunks.checkpoint()
+    chunks = index if index is not None else tx.embed_text(tx.chunk_documents(src.documents))
+    # The checkpoint fixes the numbers, which only identify chunks within this run.
+    chunks = chunks.withColumn("chunk_key", F.monotonically_increasing_id()).checkpoint()
     questions = src.questions
-    asked = tx.embed_text(questions, "question")
-    hits = nb.nearest(asked, chunks, k, "question_id", "chunk_key", "embedding")
+    hits = nb.nearest(tx.embed_text(questions, "question"), chunks, k, "question_id", "chunk_key", "embedding")
     texts = hits.join(chunks.select("chunk_key", "text", "source").withColumnRenamed("chunk_key", "neighbour_id"),
                       "neighbour_id")
     context = tx.assemble_context(texts)
@@ -464,24 +473,29 @@ def preview(df: DataFrame, n: int = 20) -> list[dict]:
 
 # ---------------------------------------------------------------- dashboards
 
-def performance_dashboard(spark: SparkSession, root: str, **filters) -> DataFrame:
-    g = grades(spark, root)
-    rows = rp.filter_performance(g.mart, **filters)
-    options = rp.performance_filter_options(g.dims.branch, g.dims.semester, g.dims.level, g.dims.year)
-    return db.performance_dashboard(rows, options)
-
-
-def attendance_dashboard(spark: SparkSession, root: str, **filters) -> DataFrame:
-    m = attendance(spark, root)
-    rows = rp.filter_attendance(m.mart, **filters)
-    options = rp.attendance_filter_options(m.day, m.month, m.semester, m.year, m.zone)
-    return db.attendance_dashboard(rows, options)
-
-
-def suggestion_digest(spark: SparkSession, root: str) -> DataFrame:
-    g = grades(spark, root)
-    m = AttendanceModel(spark, g.src)
-    return db.suggestion_digest(g.mart, m.mart)
+def performance_dashboard(spark: SparkSession, root: str, folder: str | None = None, **filters) -> DataFrame:
+    """All performance panels and filter options, from warehouse ``folder`` if one is given."""
+    d = Warehouse(spark, folder).grade_dimensions() if folder else grades(spark, root).dims
+    options = rp.performance_filter_options(d.branch, d.semester, d.level, d.year)
+    return db.performance_dashboard(filter_performance(spark, root, folder=folder, **filters), options)
+
+
+def attendance_dashboard(spark: SparkSession, root: str, folder: str | None = None,
+                         calendar: SchoolCalendar = DEFAULT_CALENDAR, **filters) -> DataFrame:
+    """All attendance panels and filter options, from warehouse ``folder`` if one is given."""
+    if folder:
+        wh = Warehouse(spark, folder)
+        mart = wh.table("mart_attendance")
+        dims = [wh.table(f"dim_{name}") for name in ("day", "month", "semester", "year", "zone")]
+    else:
+        m = attendance(spark, root, calendar)
+        mart, dims = m.mart, [m.day, m.month, m.semester, m.year, m.zone]
+    return db.attendance_dashboard(rp.filter_attendance(mart, **filters), rp.attendance_filter_options(*dims))
+
+
+def suggestion_digest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The figures behind a suggestion request, from warehouse ``folder`` if one is given."""
+    return db.suggestion_digest(performance_mart(spark, root, folder), attendance_mart(spark, root, folder))
 
 
 # ---------------------------------------------------------------- stored warehouse

@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -113,8 +114,12 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.store.read(name, TABLES[name])
 
-    def _count_written(self, name: str, n: int) -> None:
+    def _write(self, name: str, df: DataFrame, write: Callable[[str, DataFrame], str]) -> int:
+        """Write one segment; its rows are counted from the footers of the committed files."""
+        path = write(name, df.select(*TABLES[name].fieldNames()))
+        n = self.spark.read.schema(TABLES[name]).parquet(path).count()
         self.report.written[name] = self.report.written.get(name, 0) + n
+        return n
 
     # ------------------------------------------------------------ loads
 
@@ -124,33 +129,20 @@ class Warehouse:
         keys, sk = DIMENSIONS[name]
         stored = self.table(name)
         cond = reduce(lambda a, b: a & b, [members[k].eqNullSafe(stored[k]) for k in keys])
-        new = members.join(stored.select(*keys), cond, "left_anti").checkpoint()
-        n_new = new.count()
-        if n_new:
-            top = stored.agg(F.max(sk)).first()[0] or 0
-            number = distributed_dense_keys if distributed else dense_keys
-            keyed = number(new, order, sk, start=top + 1)
-            self.store.append(name, keyed.select(*TABLES[name].fieldNames()))
-        self._count_written(name, n_new)
+        new = members.join(stored.select(*keys), cond, "left_anti")
+        top = stored.agg(F.max(sk)).first()[0] or 0
+        number = distributed_dense_keys if distributed else dense_keys
+        self._write(name, number(new, order, sk, start=top + 1), self.store.append)
         return self.table(name)
 
     def insert_fact(self, name: str, fact: DataFrame) -> int:
         """Insert fact rows whose key is new; stored rows are never updated."""
         keys = list(FACT_KEYS[name])
-        new = fact.join(self.table(name).select(*keys), keys, "left_anti").checkpoint()
-        n = new.count()
-        if n:
-            self.store.append(name, new.select(*TABLES[name].fieldNames()))
-        self._count_written(name, n)
-        return n
+        return self._write(name, fact.join(self.table(name).select(*keys), keys, "left_anti"), self.store.append)
 
     def replace_table(self, name: str, df: DataFrame) -> int:
         """Write the new rows as a new base segment; the old rows stay until it commits."""
-        staged = df.select(*TABLES[name].fieldNames()).checkpoint()
-        n = staged.count()
-        self.store.replace(name, staged)
-        self._count_written(name, n)
-        return n
+        return self._write(name, df, self.store.replace)
 
     # ------------------------------------------------------------ grade side
 
