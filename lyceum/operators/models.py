@@ -8,6 +8,7 @@ Test pupils (oid ending in hex digit 0-3) are never used for training.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -95,6 +96,10 @@ def term_means(enriched: DataFrame) -> DataFrame:
         F.avg(F.when(sem == "S3", g)).alias("s3"))
 
 
+#: Exceeded by chance in one of twenty cases: chi-squared with four degrees of freedom.
+CHANCE_GAIN = 9.49
+
+
 def grade_forecast(enriched: DataFrame, caution: float = 20.0) -> DataFrame:
     """(student, year_natural_key, predicted): third-term mean predicted from earlier terms.
 
@@ -102,8 +107,10 @@ def grade_forecast(enriched: DataFrame, caution: float = 20.0) -> DataFrame:
     model learns a correction to it from pairs of pupils that are not held out:
     a common shift, a pull towards the middle of the marks that is stronger for
     pupils with few marks, and the trend between the terms.  ``caution`` counts
-    as that many training pairs without any correction, so few pairs change
-    little.  Predictions are clipped to the mark range.
+    as that many training pairs without any correction.  The correction is only
+    used if it fits the training pairs better than chance would in one of
+    twenty cases (likelihood-ratio test with four degrees of freedom).
+    Predictions are clipped to the mark range.
     """
     pairs = term_means(enriched).where(F.col("s12").isNotNull() & F.col("s3").isNotNull())
     middle = F.col("s12") - 10
@@ -112,12 +119,14 @@ def grade_forecast(enriched: DataFrame, caution: float = 20.0) -> DataFrame:
                          F.coalesce((F.col("s2") - F.col("s1")) / 5, F.lit(0.0)).alias("trend"))
     data = (VectorAssembler(inputCols=["shift", "middle", "unsure", "trend"], outputCol="features")
             .transform(feats).checkpoint())
-    train = data.where(~is_test_pupil(F.col("student")))
-    known = train.count()
-    test = data.where(is_test_pupil(F.col("student")))
-    if not known:
-        return test.select("student", "year_natural_key", F.col("s12").alias("predicted"))
+    train, test = data.where(~is_test_pupil(F.col("student"))), data.where(is_test_pupil(F.col("student")))
+    known, plain_error = train.agg(F.count(F.lit(1)), F.avg(F.col("change") ** 2)).first()
+    unchanged = test.select("student", "year_natural_key", F.col("s12").alias("predicted"))
+    if not plain_error:
+        return unchanged
     model = LinearRegression(featuresCol="features", labelCol="change", fitIntercept=False, standardization=False,
                              regParam=caution / known, elasticNetParam=0.0, solver="normal").fit(train)
+    if known * math.log(plain_error / max(model.summary.meanSquaredError, 1e-12)) < CHANCE_GAIN:
+        return unchanged
     pred = F.least(F.greatest(F.col("s12") + F.col("prediction"), F.lit(0.0)), F.lit(20.0))
     return model.transform(test).select("student", "year_natural_key", pred.alias("predicted"))

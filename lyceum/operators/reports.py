@@ -228,3 +228,25 @@ def worst_zone(mart: DataFrame) -> DataFrame:
 def worst_month(mart: DataFrame) -> DataFrame:
     g = mart.groupBy("month_name").agg(_absences().alias("absences"))
     return g.orderBy(F.col("absences").desc(), F.col("month_name")).limit(1)
+
+
+CUBE_FILTERS = ("day_name", "month_name", "semester_code", "year_name", "zone_description")
+
+
+def absence_cube(mart: DataFrame) -> DataFrame:
+    """Absences and rainy absences for every choice of the dashboard's five list filters.
+
+    A filter that isn't set is NULL.  Labels that differ only in case are one
+    choice, named by the first of them in text order; a NULL or empty label
+    can't be chosen.  The mart is first reduced to one row per set of labels.
+    """
+    counts = mart.groupBy(*CUBE_FILTERS).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("rain_flag") == 1).alias("rainy"))
+    choices = counts.select(*[F.min(F.when(F.col(c) != "", F.col(c))).over(Window.partitionBy(F.lower(c))).alias(c)
+                              for c in CUBE_FILTERS], "n", "rainy")
+    # One row without labels or absences keeps the total of an empty mart.
+    nothing = mart.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(c) for c in CUBE_FILTERS],
+                                                F.lit(0).alias("n"), F.lit(0).alias("rainy"))
+    cube = choices.unionByName(nothing).cube(*CUBE_FILTERS).agg(
+        F.sum("n").alias("absences"), F.sum("rainy").alias("rainy_absences"), *[F.grouping(c).alias(f"any_{c}") for c in CUBE_FILTERS])
+    meant = reduce(lambda a, b: a & b, [(F.col(f"any_{c}") == 1) | F.col(c).isNotNull() for c in CUBE_FILTERS])
+    return cube.where(meant).select(*CUBE_FILTERS, "absences", "rainy_absences")

@@ -26,7 +26,7 @@ from lyceum.operators import reports as rp
 from lyceum.operators import text as tx
 from lyceum.plans import dashboards as db
 from lyceum.plans.model import AttendanceModel, GradeModel, span_rain, span_weeks
-from lyceum.plans.warehouse import Warehouse, run_nightly
+from lyceum.plans.warehouse import TABLES, Warehouse, run_nightly
 from lyceum.session import checkpoint_root, fresh_folder
 from lyceum.settings import DEFAULT_CALENDAR, DEFAULT_SCALE, GradeScale, SchoolCalendar
 from lyceum.sources.school import SchoolSources
@@ -447,17 +447,23 @@ EXAMPLE_SQL = ("SELECT branch_name, AVG(CAST(success_rate AS DOUBLE)) AS avg_suc
                "GROUP BY branch_name ORDER BY avg_success_rate DESC")
 
 
-def adhoc_sql(spark: SparkSession, root: str, statement: str = EXAMPLE_SQL) -> DataFrame:
+def fresh_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All warehouse tables and marts, built lazily from the extracts."""
+    g, m = grades(spark, root), attendance(spark, root)
+    return {"dim_year": g.dims.year, "dim_semester": g.dims.semester, "dim_level": g.dims.level,
+            "dim_branch": g.dims.branch, "dim_content": g.dims.content, "fact_performance": g.fact,
+            "mart_performance": g.mart, "dim_zone": m.zone, "dim_student": m.student, "dim_month": m.month,
+            "dim_week": m.week, "dim_day": m.day, "dim_weather": m.weather, "fact_absence": m.fact,
+            "mart_attendance": m.mart}
+
+
+def adhoc_sql(spark: SparkSession, root: str, statement: str = EXAMPLE_SQL, folder: str | None = None) -> DataFrame:
     """Run a caller's SELECT over the warehouse tables and marts (registered as temp views).
 
+    They are those stored in warehouse ``folder``, or built from the extracts.
     Use ``preview(df)`` for the first 20 rows.
     """
-    g, m = grades(spark, root), attendance(spark, root)
-    views = {"dim_year": g.dims.year, "dim_semester": g.dims.semester, "dim_level": g.dims.level,
-             "dim_branch": g.dims.branch, "dim_content": g.dims.content, "fact_performance": g.fact,
-             "mart_performance": g.mart, "dim_zone": m.zone, "dim_student": m.student, "dim_month": m.month,
-             "dim_week": m.week, "dim_day": m.day, "dim_weather": m.weather, "fact_absence": m.fact,
-             "mart_attendance": m.mart}
+    views = {name: Warehouse(spark, folder).table(name) for name in TABLES} if folder else fresh_tables(spark, root)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     try:
@@ -574,3 +580,28 @@ def report_cards(spark: SparkSession, root: str) -> DataFrame:
     src = sources(spark, root)
     placed = gr.placed_grids(src.grids, src.study_plans, src.school_periods, src.school_years)
     return cl.report_cards(src.grid_lines, placed, src.grid_staff)
+
+
+def class_council_report(spark: SparkSession, root: str, year_name: str = EXAMPLE_YEAR) -> DataFrame:
+    """Attendance and results of every class and term of a school year, for the class council."""
+    m = attendance(spark, root)
+    src = m.src
+    years = src.school_years.where(F.col("description") == year_name).select(F.col("oid").alias("year_natural_key"))
+    placed = (gr.placed_grids(src.grids, src.study_plans, src.school_periods, src.school_years)
+              .where(F.col("semester_code").isin("S1", "S2", "S3")).join(F.broadcast(years), "year_natural_key", "left_semi"))
+    days = cl.class_attendance(src.enrolments, m.pupils, m.inputs.seen, [d for _, d in m.inputs.span])
+    return cl.class_council_report(days, cl.class_results(src.grid_lines, placed, src.grid_staff))
+
+
+def absence_cube(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Absence totals for every choice of the dashboard's list filters, after a nightly run."""
+    wh = warehouse(spark, folder)
+    run_nightly(wh, sources(spark, root))
+    return rp.absence_cube(wh.table("mart_attendance"))
+
+
+def warehouse_profile(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Profile of every stored column after a nightly run, for those who write statements for ``adhoc_sql``."""
+    wh = warehouse(spark, folder)
+    run_nightly(wh, sources(spark, root))
+    return qa.column_profile({name: wh.table(name) for name in TABLES})

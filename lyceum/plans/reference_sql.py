@@ -505,3 +505,28 @@ SELECT *, count(*) OVER g AS pupils, avg(avg_grade) OVER g AS class_avg, min(avg
        rank() OVER (PARTITION BY school_class, year_natural_key, semester_code, content
                     ORDER BY avg_grade DESC) AS class_rank
 FROM cards WINDOW g AS (PARTITION BY school_class, year_natural_key, semester_code, content)"""
+
+_DAYS_IN_CLASS = _ATT + """, class_days AS (
+  SELECT DISTINCT a.student_sk, sp.day_sk, sp.d, e.school_class
+  FROM active a JOIN enrolments e ON e.student = a.student_natural_key
+  JOIN span sp ON sp.d >= e.enrolled_on AND (e.left_on IS NULL OR sp.d <= e.left_on)
+  WHERE e.school_class IS NOT NULL)
+SELECT school_class, CASE WHEN month(d) >= 9 THEN 'S1' WHEN month(d) <= 3 THEN 'S2' ELSE 'S3' END AS semester_code,
+       count(DISTINCT c.student_sk) AS pupils, count(*) AS expected, count(f.day_sk) AS absences
+FROM class_days c LEFT JOIN fact_absence f ON f.student_sk = c.student_sk AND f.day_sk = c.day_sk GROUP BY 1, 2"""
+_CLASS_MARKS = _GRADES + """
+SELECT s.school_class, e.semester_code, avg(e.grade) AS avg_grade, avg(CASE WHEN e.grade >= 10 THEN 100.0 ELSE 0 END) AS success_rate
+FROM enrich e JOIN grid_lines l ON l.oid = e.oid JOIN grid_staff s ON s.grid = l.content_evaluation_grid
+WHERE s.school_class IS NOT NULL AND e.semester_code IN ('S1', 'S2', 'S3')
+  AND e.year_natural_key IN (SELECT oid FROM school_years WHERE description = '2020-2021') GROUP BY 1, 2"""
+CLASS_COUNCIL_REPORT_SQL = f"""
+SELECT school_class, semester_code, coalesce(pupils, 0) AS pupils, coalesce(expected, 0) AS expected,
+       coalesce(absences, 0) AS absences, absences / expected AS absence_rate, avg_grade, success_rate
+FROM ({_DAYS_IN_CLASS}) FULL JOIN ({_CLASS_MARKS}) USING (school_class, semester_code)"""
+
+_FILTERS = ("day_name", "month_name", "semester_code", "year_name", "zone_description")
+_CHOICES = ", ".join(f"min(nullif({c}, '')) OVER (PARTITION BY lower({c})) AS {c}" for c in _FILTERS)
+_CAN_BE_SET = " AND ".join(f"(grouping({c}) = 1 OR {c} IS NOT NULL)" for c in _FILTERS)
+ABSENCE_CUBE_SQL = _ATT + f"""
+SELECT {", ".join(_FILTERS)}, count(*) AS absences, count(*) FILTER (rain_flag = 1) AS rainy_absences
+FROM (SELECT {_CHOICES}, rain_flag FROM mart_attendance) GROUP BY CUBE ({", ".join(_FILTERS)}) HAVING {_CAN_BE_SET}"""

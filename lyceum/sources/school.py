@@ -42,6 +42,8 @@ SCHEMAS: dict[str, StructType] = {
                             StructField("last_day", DateType()), StructField("name", StringType()),
                             StructField("listed_on", TimestampNTZType())]),
     "grid_staff": StructType(_strings("grid", "teacher", "school_class")),
+    "enrolments": StructType(_strings("oid", "student", "school_class")
+                             + [StructField("enrolled_on", DateType()), StructField("left_on", DateType())]),
     "questions": StructType([StructField("question_id", LongType()),
                              StructField("asked_at", TimestampNTZType()),
                              StructField("question", StringType())]),

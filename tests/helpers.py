@@ -7,7 +7,7 @@ import math
 import duckdb
 
 TABLES = ("zones", "school_years", "school_periods", "study_plans", "subjects", "weather_days", "students",
-          "grids", "grid_lines", "presence_journal", "questions", "replies", "holidays", "grid_staff", "documents", "embeddings")
+          "grids", "grid_lines", "presence_journal", "questions", "replies", "holidays", "grid_staff", "enrolments", "documents", "embeddings")
 
 
 def duck(folder):

@@ -2,8 +2,11 @@
 
 import pytest
 
+from lyceum.operators import quality as qa
+from lyceum.operators import reports as rp
 from lyceum.plans import jobs
 from lyceum.plans import reference_sql as ref
+from lyceum.plans.warehouse import Warehouse
 from tests.helpers import duck, same_as_sql
 
 STORED = ("filter_performance", "performance_kpi", "grade_by_subject", "grade_by_year", "grade_by_level", "success_by_branch",
@@ -11,7 +14,8 @@ STORED = ("filter_performance", "performance_kpi", "grade_by_subject", "grade_by
           "absence_kpi", "absences_by_weekday", "absences_by_zone", "absences_by_month", "absences_by_rain",
           "absences_by_temp_band", "absence_grid", "top_zones", "worst_zone", "worst_month")
 FRESH = ("performance_filter_options", "students_by_level", "weather_window", "attendance_filter_options", "journal_profile",
-         "matched_students", "unmatched_students", "late_journal_rows", "label_distribution", "subject_trend")
+         "matched_students", "unmatched_students", "late_journal_rows", "label_distribution", "subject_trend",
+         "class_council_report")
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +62,33 @@ def test_attendance_dashboard_agrees_with_its_reports(spark, extracts, folder):
     assert panel(rows, "total") == [(None, jobs.absence_kpi(spark, extracts, folder=folder).first()[0])]
     none = jobs.attendance_dashboard(spark, extracts, folder=folder, zone="nothing").collect()
     assert panel(none, "total") == [(None, None)] and not panel(none, "by_zone")
+
+
+def test_absence_cube(spark, extracts, folder):
+    mart = Warehouse(spark, folder).table("mart_attendance")
+    assert same_as_sql(rp.absence_cube(mart), duck(extracts), ref.ABSENCE_CUBE_SQL)
+    assert [tuple(r) for r in rp.absence_cube(mart.where("false")).collect()] == [(None, None, None, None, None, 0, 0)]
+
+
+def test_labels_that_differ_in_case_are_one_choice(spark):
+    # Zones made up for the test.
+    rows = [("Lundi", "Mai", "S3", "Y", zone, 1) for zone in ("nord", "Nord", "", None)]
+    mart = spark.createDataFrame(rows, "day_name string, month_name string, semester_code string, year_name string, "
+                                       "zone_description string, rain_flag int")
+    cube = rp.absence_cube(mart)
+    assert [r["absences"] for r in cube.where("zone_description IS NOT NULL").collect()] == [2] * 16
+    assert {r["zone_description"] for r in cube.collect()} == {"Nord", None} and cube.count() == 32
+
+
+def test_column_profile(spark):
+    numbers = spark.createDataFrame([(0.0, "a"), (-0.0, "A"), (None, ""), (1.5, "a")], "x double, name string")
+    got = sorted(tuple(r) for r in qa.column_profile({"t": numbers, "none": numbers.where("false")}).collect())
+    assert got == [("none", "name", "string", 0, 0, 0), ("none", "x", "double", 0, 0, 0),
+                   ("t", "name", "string", 4, 0, 3), ("t", "x", "double", 4, 1, 2)]
+
+
+def test_stored_tables_answer_selects_only(spark, extracts, folder):
+    rows = jobs.adhoc_sql(spark, extracts, "SELECT count(*) AS n FROM mart_attendance", folder).collect()
+    assert rows[0]["n"] == Warehouse(spark, folder).table("fact_absence").count()
+    with pytest.raises(ValueError):
+        jobs.adhoc_sql(spark, extracts, "WITH a AS (SELECT 1) INSERT INTO dim_year SELECT * FROM a", folder)
