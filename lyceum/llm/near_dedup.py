@@ -3,10 +3,12 @@
 1. Every text gets its set of word shingles, the minima of many universal hash
    functions over it, and one key per band of minima.  Texts with equal sets
    are treated as one from here on.
-2. Texts that share a band key are tied to the smallest id of that bucket if
-   their signatures agree in half of the minima or more.  Components of these
-   ties are neighbourhoods: they are wider than the wanted similarity, so both
-   ends of a true link lie in the same one.
+2. Texts that share a band key are tied to one of them, the hub, if their
+   signatures agree in half of the minima or more.  A bucket whose hub turns
+   texts away goes on without the hub and what is close to it: with new hubs
+   while these settle much, then by comparing all that are left.  Components of
+   the ties are neighbourhoods.  They are wider than the wanted similarity: two
+   texts of a bucket that agree in 70 % of the minima always lie in the same one.
 3. Within a neighbourhood the full sets are compared.  A search from text to
    text visits each one once, so links number fewer than texts, yet everything
    connected by true links is connected by the links returned.  A large
@@ -100,15 +102,96 @@ def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((a == b).mean(axis=1) if len(left) else np.zeros(0))
 
 
-def neighbourhoods(texts: DataFrame, least: float = 0.5) -> DataFrame:
-    """Node and component for texts tied by a shared bucket and by signatures that agree in ``least`` of the minima."""
-    buckets = texts.select("id", F.posexplode("bands").alias("band", "key"))
-    hubs = buckets.groupBy("band", "key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    ties = buckets.join(hubs, ["band", "key"]).where("id != hub").select("id", "hub").distinct()
+def _meeting_places(rows: DataFrame, group: list[str], member: str, size: str) -> DataFrame:
+    """``rows`` with a ``place`` for each pair of blocks that they are in; any two rows of a group meet in one.
+
+    Column ``size`` has the number of rows of the group.
+    """
+    dealt = (rows.withColumn("blocks", F.ceil(F.col(size) / BLOCK).cast("int"))
+             .withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")))
+    # With one block a row goes to one place; with more, to one place for each pair that its block is in.
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0)))
+                      .otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("block"))))
+    return dealt.withColumn("other", other).select(
+        *rows.columns, F.xxhash64(*group, F.least("block", "other"), F.greatest("block", "other")).alias("place"))
+
+
+def signature_links(signs: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links between rows that agree in ``least`` of their bytes; they connect all that such links can connect."""
+    need, links, queue = least * signs.shape[1], [], []
+    left, rest = np.arange(len(signs)), signs
+    while len(left):
+        if not queue:
+            queue, left, rest = [left[0]], left[1:], rest[1:]
+        at = queue.pop()
+        near = np.count_nonzero(rest == signs[at], axis=1) >= need
+        if near.any():
+            links += [(at, i) for i in left[near]]
+            queue += left[near].tolist()
+            left, rest = left[~near], rest[~near]
+    return links
+
+
+def _compare_all(left: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+    """Links (u, v) between the texts of each bucket in ``left`` (id, band, key, n) that agree in ``least`` of the minima."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, ids, signs, found = None, [], [], []
+
+        def settle() -> None:
+            table = np.frombuffer(b"".join(signs), np.uint8).reshape(len(signs), -1)
+            found.extend((ids[a], ids[b]) for a, b in signature_links(table, least))
+            ids.clear()
+            signs.clear()
+
+        def links() -> pa.RecordBatch:
+            ends = np.array(found, np.int64).reshape(-1, 2)
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(ends[:, 0].copy()), pa.array(ends[:, 1].copy())], ["u", "v"])
+
+        for batch in batches:
+            for here, node, sign in zip(*(batch.column(c).to_pylist() for c in ("place", "id", "signature"))):
+                if here != place and ids:
+                    settle()
+                place = here
+                ids.append(node)
+                signs.append(sign)
+            yield links()
+        if ids:
+            settle()
+            yield links()
+
+    return (_meeting_places(left, ["band", "key"], "id", "n").join(signed, "id").select("place", "id", "signature")
+            .repartition("place").sortWithinPartitions("place").mapInArrow(search, "u long, v long"))
+
+
+def neighbourhoods(texts: DataFrame, least: float = 0.5, close: float = 0.8) -> DataFrame:
+    """Node and component for texts tied by a shared bucket and by signatures that agree in ``least`` of the minima.
+
+    What agrees with a hub in ``close`` of the minima needs no other tie in that
+    bucket: all that differs from it in no more than ``close - least`` is tied to the hub too.
+    """
     signed = texts.select("id", "signature")
-    checked = (ties.join(signed, "id").join(signed.select(F.col("id").alias("hub"), F.col("signature").alias("other")), "hub")
-               .where(_agreement("signature", "other") >= least))
-    return connected_components(checked.select(F.col("id").alias("u"), F.col("hub").alias("v")))
+    left = texts.select("id", F.posexplode("bands").alias("band", "key"))
+    ties, before = None, None
+    while True:
+        hubs = (left.groupBy("band", "key").agg(F.min_by("id", F.xxhash64("id")).alias("hub"), F.count("*").alias("n"))
+                .where("n > 1").drop("n"))
+        tried = left.select("id", "band", "key").join(hubs, ["band", "key"]).where("id != hub")
+        compared = (tried.select("id", "hub").distinct().join(signed, "id")
+                    .join(signed.select(F.col("id").alias("hub"), F.col("signature").alias("other")), "hub")
+                    .select("id", "hub", _agreement("signature", "other").alias("agreement")).checkpoint())
+        tied = compared.where(F.col("agreement") >= least).select(F.col("id").alias("u"), F.col("hub").alias("v"))
+        ties = ties.unionByName(tied) if ties else tied
+        apart = tried.join(compared.where(F.col("agreement") < close), ["id", "hub"])
+        unsettled = (apart.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("agreement").alias("worst"))
+                     .where((F.col("n") > 1) & (F.col("worst") < least)).drop("worst"))
+        left = apart.select("id", "band", "key").join(unsettled, ["band", "key"]).checkpoint()
+        rows, largest = left.agg(F.count("*"), F.max("n")).first()
+        if not rows or largest <= BLOCK or before and rows > 0.9 * before:
+            break
+        before = rows
+    return connected_components(ties.unionByName(_compare_all(left, signed, least)) if rows else ties)
 
 
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -145,13 +228,8 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
 
 def confirmed_links(docs: DataFrame, near: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (u, v) within neighbourhoods, confirmed on the full shingle sets of the texts."""
-    blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = near.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    # With one block a text goes to one place; with more, to one place for each pair that its block is in.
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0)))
-                      .otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("block"))))
-    places = dealt.select("node", "component", "block", other.alias("other")).select(
-        "node", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("place"))
+    sizes = near.groupBy("component").agg(F.count("*").alias("n"))
+    places = _meeting_places(near.join(sizes, "component"), ["component"], "node", "n").select("node", "place")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, ids, sets = None, [], []

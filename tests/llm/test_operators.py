@@ -45,6 +45,20 @@ def test_near_copies(docs):
     assert near_dedup.drop_near_copies(docs).columns == docs.columns
 
 
+def test_similar_signatures_meet_whatever_else_shares_their_bucket(spark, monkeypatch):
+    # Made up: one bucket of 150 pairs with a tenth of the signature changed; different pairs have next to nothing in common.
+    rng = random.Random(3)
+    size, rows = near_dedup.BANDS * near_dedup.ROWS, []
+    for i in range(150):
+        one = rng.randbytes(size)
+        rows += [(i, [7], one), (i + 150, [7], rng.randbytes(size // 10) + one[size // 10:])]
+    texts = spark.createDataFrame(rows, "id long, bands array<long>, signature binary")
+    for block in (near_dedup.BLOCK, 40):
+        monkeypatch.setattr(near_dedup, "BLOCK", block)
+        found = {r["node"]: r["component"] for r in near_dedup.neighbourhoods(texts).collect()}
+        assert found == {i: i % 150 for i in range(300)}
+
+
 def test_shards_are_balanced_and_gapless(docs):
     rows = sharding.assign_shards(docs, 4).collect()
     for shard in range(4):
