@@ -3,47 +3,86 @@
 Edit distance is searched through Hamming distance: a random walk copies a
 string symbol by symbol, and a shared random table decides at each step whether
 to move on or to repeat the symbol.  Two strings with few edits give walks that
-soon run side by side again.  Each of several walks is sampled at a few random
-steps; windows as long as the shortest item whose samples all agree with an
-item's, from any of its words on, are candidates.  The whole item is then
-compared with the document around that place by exact edit distance.
-
-Walks start at words near which word pairs of the benchmark are frequent: at
-least MIN_PAIRS of PAIR_SPAN neighbouring pairs.  Text is compared as UTF-8
-bytes with A-Z in lower case.
+soon run side by side again.  Each of several walks is sampled at several sets
+of random steps.  Where a set of samples agrees with an item's, from any of its
+words on, the window is a candidate if a second set or window agrees about the
+place.  The whole item is then compared with the document around it: first by
+the byte triples that so few edits must leave, then by exact edit distance.
+
+Walks start at every word of a document, and at every character of runs of more
+than LONG_WORD bytes without a space, as in scripts that write none.  Text is
+compared as UTF-8 bytes with A-Z in lower case.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyceum.llm.texts import lower_ascii, mix, span_hashes, text_blocks, text_bytes, word_spans
+from lyceum.llm.texts import lower_ascii, text_blocks, text_bytes, word_spans
 
-WALKS, SAMPLES, VOTES = 16, 8, 2
+# A key holds eight samples, one byte each.
+WALKS, KEYS, SAMPLES, VOTES = 4, 16, 8, 2
 SHORTEST, LONGEST_WINDOW = 24, 64
-PAIR_SPAN, MIN_PAIRS = 8, 3
-BLOCK_BYTES = 16 << 20
-_PAIR = np.uint64(0x9E3779B97F4A7C15)
+LONG_WORD = 16
+BLOCK_BYTES = 2 << 20
+# So many walks run at a time that their places stay in the cache.
+_TOGETHER = 1 << 13
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where walks start, and the text that each place is in."""
+    starts, ends, _ = word_spans(data, offsets)
+    long = ends - starts > LONG_WORD
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts[long]] += 1
+    inside[ends[long]] -= 1
+    here = (np.cumsum(inside[:-1], dtype=np.int8) > 0) & (data & 0xC0 != 0x80)
+    here[starts] = True
+    starts = np.flatnonzero(here)
+    return starts, np.searchsorted(offsets, starts, "right") - 1
+
+
+@cache
+def _plan(window: int, walk: int) -> tuple[np.ndarray, dict[int, list[tuple[int, int]]]]:
+    """Whether a walk moves on at each step and symbol, and which samples (key, number) each step gives."""
+    random = np.random.default_rng(walk)
+    move = random.integers(0, 2, (2 * window, 256), dtype=np.int64)
+    sampled: dict[int, list[tuple[int, int]]] = {}
+    for key in range(KEYS):
+        for i, step in enumerate(random.choice(2 * window, SAMPLES, replace=False).tolist()):
+            sampled.setdefault(step, []).append((key, i))
+    return move, sampled
 
 
 def _walk_keys(data: np.ndarray, starts: np.ndarray, window: int, walk: int) -> np.ndarray:
-    """One key per start: the symbols that the walk shows at its sampled steps."""
-    random = np.random.default_rng(walk)
-    move = random.integers(0, 2, (2 * window, 256), dtype=np.int64)
-    sampled = set(random.choice(2 * window, SAMPLES, replace=False).tolist())
-    at, key = starts.copy(), np.full(len(starts), walk, np.uint64)
+    """KEYS keys per start: the symbols that the walk shows at each set of sampled steps; ``data`` are 64-bit integers."""
+    move, sampled = _plan(window, walk)
+    at, keys = starts.copy(), np.empty((KEYS, len(starts), SAMPLES), np.uint8)
+    symbol, moved = np.empty_like(at), np.empty_like(at)
     for step in range(max(sampled) + 1):
-        symbol = data[at]
+        # No place is out of range; clipping only spares a copy.
+        data.take(at, out=symbol, mode="clip")
         if step in sampled:
-            key = mix(key * np.uint64(257) + symbol)
-        at += move[step][symbol]
-    return key
+            small = symbol.astype(np.uint8)
+            for key, i in sampled[step]:
+                keys[key, :, i] = small
+        move[step].take(symbol, out=moved, mode="clip")
+        at += moved
+    return keys.view(np.uint64)[:, :, 0]
+
+
+def _triples(data: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of every three neighbouring bytes."""
+    wide = data.astype(np.uint16)
+    return wide[:-2] * np.uint16(961) + wide[1:-1] * np.uint16(31) + wide[2:]
 
 
 def edit_distance(item: bytes, text: bytes) -> tuple[int, int]:
@@ -69,76 +108,74 @@ def edit_distance(item: bytes, text: bytes) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """A block of benchmark items with their word pairs and sampled walks."""
+    """A block of benchmark items with their byte triples and sampled walks."""
 
     ids: list[int]
     texts: list[bytes]
-    pairs: np.ndarray
+    triples: list[np.ndarray]
     window: int
-    #: Sorted keys of each walk, with the item and the offset in it that each stands for.
-    keys: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    #: The item and the offset in it of each start.
+    owner: np.ndarray
+    place: np.ndarray
+    #: For each walk and set of samples: which hashes occur, the sorted keys, and the start of each.
+    keys: list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+
+
+def _slots(keys: np.ndarray, size: int) -> np.ndarray:
+    return (keys * _SPREAD) >> np.uint64(65 - size.bit_length())
 
 
 def index_items(ids: list[int], texts: list[str]) -> ItemIndex:
-    column = pa.array(texts, pa.string())
-    data, offsets = text_bytes(column)
+    data, offsets = text_bytes(pa.array(texts, pa.string()))
     data = lower_ascii(data)
-    starts, ends, bounds = word_spans(data, offsets)
-    hashes, owner = span_hashes(data, starts, ends), np.repeat(np.arange(len(ids)), np.diff(bounds))
-    pairs = np.unique((hashes[:-1] * _PAIR + hashes[1:])[owner[:-1] == owner[1:]])
+    starts, owner = _starts(data, offsets)
     window = int(np.clip(np.diff(offsets).min(), SHORTEST, LONGEST_WINDOW))
-    fits = starts + window <= offsets[owner + 1]
+    # An item's first start counts even if blanks before it leave less than a window.
+    fits = (starts + window <= offsets[owner + 1]) | (np.diff(owner, prepend=-1) > 0)
     starts, owner = starts[fits], owner[fits]
-    padded, keys = np.concatenate([data, np.zeros(2 * window, np.uint8)]), []
+    padded, keys = np.concatenate([data, np.zeros(2 * window, np.int64)]), []
+    size = 1 << max(12, 4 + len(starts).bit_length())
     for walk in range(WALKS):
-        key = _walk_keys(padded, starts, window, walk)
-        order = np.argsort(key, kind="stable")
-        keys.append((key[order], owner[order], (starts - offsets[owner])[order]))
+        keys.append([])
+        for key in _walk_keys(padded, starts, window, walk):
+            order = np.argsort(key, kind="stable").astype(np.int32)
+            occurs = np.zeros(size, bool)
+            occurs[_slots(key, size)] = True
+            keys[-1].append((occurs, key[order], order))
     raw = data.tobytes()
-    return ItemIndex(ids, [raw[a:b] for a, b in zip(offsets, offsets[1:])], pairs, window, keys)
+    return ItemIndex(ids, [raw[a:b] for a, b in zip(offsets, offsets[1:])],
+                     [_triples(data[a:b]) for a, b in zip(offsets, offsets[1:])], window, owner, starts - offsets[owner], keys)
 
 
 def _candidates(data: np.ndarray, offsets: np.ndarray, index: ItemIndex) -> list[tuple[int, int, int]]:
-    """(text, item, about where the item would start) that at least VOTES windows or walks agree on."""
-    starts, ends, bounds = word_spans(data, offsets)
-    if len(starts) < 2 or not len(index.pairs):
-        return []
-    hashes = span_hashes(data, starts, ends)
-    pair = hashes[:-1] * _PAIR + hashes[1:]
-    known = index.pairs[np.searchsorted(index.pairs, pair).clip(max=len(index.pairs) - 1)] == pair
-    total = np.concatenate([[0], np.cumsum(known)])
-    dense = total[np.minimum(np.arange(len(pair)) + PAIR_SPAN, len(pair))] - total[:-1] >= MIN_PAIRS
-    # Every word within a dense span starts a window.
-    reach = np.concatenate([[0], np.cumsum(dense)])
-    word = np.arange(len(starts))
-    near = reach[np.minimum(word + 1, len(dense))] - reach[np.maximum(word - PAIR_SPAN, 0)] > 0
-    starts, text = starts[near], np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))[near]
-    padded, found = np.concatenate([data, np.zeros(2 * index.window, np.uint8)]), []
-    for walk, (keys, items, places) in enumerate(index.keys):
-        key = _walk_keys(padded, starts, index.window, walk)
-        low = np.searchsorted(keys, key, "left")
-        size = np.searchsorted(keys, key, "right") - low
-        hit = np.repeat(np.arange(len(key)), size)
-        k = np.arange(len(hit)) - np.repeat(np.cumsum(size) - size, size) + low[hit]
-        # Places within 32 bytes of each other are one candidate: the comparison looks further around.
-        found.append(np.stack([text[hit], items[k], (starts[hit] - places[k]) >> 5], axis=1))
+    """(text, item, about where the item would start) that at least VOTES windows or sets of samples agree on."""
+    starts, text = _starts(data, offsets)
+    padded, found = np.concatenate([data, np.zeros(2 * index.window, np.int64)]), [np.zeros((0, 3), np.int64)]
+    for first in range(0, len(starts), _TOGETHER):
+        here = starts[first:first + _TOGETHER]
+        for walk, tables in enumerate(index.keys):
+            for key, (occurs, keys, order) in zip(_walk_keys(padded, here, index.window, walk), tables):
+                maybe = np.flatnonzero(occurs.take(_slots(key, len(occurs)).view(np.int64)))
+                low = np.searchsorted(keys, key[maybe], "left")
+                size = np.searchsorted(keys, key[maybe], "right") - low
+                hit = np.repeat(maybe, size)
+                k = order[np.arange(len(hit)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(low, size)]
+                # Places within 32 bytes of each other are one candidate: the comparison looks further around.
+                found.append(np.stack([text[first + hit], index.owner[k], (here[hit] - index.place[k]) >> 5], axis=1))
     places, votes = np.unique(np.concatenate(found), axis=0, return_counts=True)
     return [tuple(p) for p in places[votes >= VOTES].tolist()]
 
 
-def _confirm(text: bytes, item: bytes, place: int, similarity: float) -> tuple[int, int, int] | None:
-    """Start, end and edits of the item in the text around ``place``, if it is similar enough."""
-    allowed = int(len(item) * (1 - similarity) + 1e-9)
-    low = max(0, place - allowed)
-    around = text[low:max(0, place + len(item) + allowed + 32)]
+def _confirm(around: bytes, item: bytes, allowed: int) -> tuple[int, int, int] | None:
+    """Start, end and edits of the item in the text around a candidate, if at most ``allowed`` edits are needed."""
     at = around.find(item)
     if at >= 0:
-        return low + at, low + at + len(item), 0
+        return at, at + len(item), 0
     edits, end = edit_distance(item, around)
     if edits > allowed:
         return None
     _, size = edit_distance(item[::-1], around[:end][::-1])
-    return low + end - size, low + end, edits
+    return end - size, end, edits
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
@@ -165,13 +202,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
             for batch in text_blocks(batches, "text"):
                 data, offsets = text_bytes(batch.column("text"))
                 data, best = lower_ascii(data), {}
+                triples, seen = _triples(data), np.zeros(1 << 16, bool)
                 for text, item, place in _candidates(data, offsets, index):
                     if best.get((text, item), (0, 0, 1))[2] == 0:
                         continue
-                    a, b = int(offsets[text]), int(offsets[text + 1])
-                    hit = _confirm(data[a:b].tobytes(), index.texts[item], (place << 5) - a, similarity)
+                    start, stop, size = int(offsets[text]), int(offsets[text + 1]), len(index.texts[item])
+                    allowed = int(size * (1 - similarity) + 1e-9)
+                    low, high = max(start, (place << 5) - allowed), min(stop, (place << 5) + size + allowed + 32)
+                    # An edit changes three triples at most.
+                    around = triples[low:max(low, high - 2)]
+                    seen[around] = True
+                    common = np.count_nonzero(seen[index.triples[item]])
+                    seen[around] = False
+                    if common < size - 2 - 3 * allowed:
+                        continue
+                    hit = _confirm(data[low:high].tobytes(), index.texts[item], allowed)
                     if hit and hit[2] < best.get((text, item), (0, 0, 1 << 60))[2]:
-                        best[text, item] = hit
+                        best[text, item] = low - start + hit[0], low - start + hit[1], hit[2]
                 ids = batch.column("id").to_pylist()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([ids[t] for t, _ in best], pa.int64()), pa.array([index.ids[i] for _, i in best], pa.int64()),

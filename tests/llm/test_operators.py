@@ -85,6 +85,21 @@ def test_edited_benchmark_item_is_found(spark, docs):
     assert [(r["doc_id"], r["item_id"], r["edits"]) for r in decontamination.find_leaks(docs, benchmark).collect()] == [(4, 7, 3)]
 
 
+def test_benchmark_items_need_no_unchanged_words(spark):
+    # Made up: items with every sixth byte replaced, an item of one long word, and one without spaces in Chinese letters.
+    rng = random.Random(8)
+    items = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(40)) for _ in range(40)]
+    edited = ["".join("x" if i % 6 == 2 else c for i, c in enumerate(t)) for t in items]
+    items += ["donaudampfschifffahrtsgesellschaft", "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(30))]
+    texts = [f"before it {t} and after" for t in edited + [items[40]]] + [f"{items[41][::-1]}{items[41]}{items[40]}"]
+    leaks = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items[:40])), "item_id long, text string"))
+    assert len({r["doc_id"] for r in leaks.where("doc_id = item_id").collect()}) >= 38
+    leaks = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items))[40:], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(40, 40), (41, 40), (41, 41)}
+
+
 def test_piece_encoding_round_trip(docs):
     vocabulary = sentence_pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = sentence_pieces.encode(docs, vocabulary)

@@ -83,7 +83,8 @@ def test_odd_and_missing_rows(spark, odd):
 
 def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     # Made up: a text, its copy in capitals, a near copy, a benchmark item inside another text, and odd rows.
-    words = [f"word{chr(97 + i % 26)}{chr(97 + i * 7 % 26)}{chr(97 + i // 26)}" for i in range(240)]
+    # The words have little in common, so that only the text with the item is within a fifth of edits of it.
+    words = ["".join(chr(97 + b % 26) for b in hashlib.sha256(str(i).encode()).digest()[:7]) for i in range(240)]
     text, item = " ".join(words[:120]), " ".join(words[130:150])
     near = text.replace(words[60], "changed")
     texts = [text, text.upper(), near, f"before this {item} and after", " ".join(words[160:]), None, "", "123"]
