@@ -11,7 +11,9 @@ from lyceum.llm import (
     decontamination,
     exact_dedup,
     language_id,
+    mixing,
     near_dedup,
+    periodic_runs,
     ppm,
     repeated_passages,
     sentence_pieces,
@@ -92,3 +94,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes or more that occur elsewhere too."""
     return repeated_passages.remove_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix of half as many words again as all documents hold, sources weighted 5, 2, 1 in turn, at most two passes each."""
+    return mixing.mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5, epochs=2)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: their number, the longest one, and digests of all runs and of the text without repeats."""
+    checkpoint_root(docs.sparkSession)
+    found = periodic_runs.find_runs(docs)
+    longest = F.expr("array_min(transform(runs, r -> struct(-r.length as size, r.start as start, r.period as period)))")
+    listed = F.expr("concat_ws('', transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')))")
+    return found.withColumn("top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("top.start").alias("start"), (-F.col("top.size")).alias("length"),
+        F.col("top.period").alias("period"), F.expr("-top.size * 1000 div top.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
