@@ -6,11 +6,12 @@ to move on or to repeat the symbol.  Two strings with few edits give walks that
 soon run side by side again.  Each of several walks is sampled at several sets
 of random steps.  Where a set of samples agrees with an item's, from any of its
 words on, the window is a candidate if a second set or window agrees about the
-place.  The whole item is then compared with the document around it: first by
+place.  A window is half as long as the item, up to LONGEST_WINDOW bytes.  The whole item is then compared with the document around it: first by
 the byte triples that so few edits must leave, then by exact edit distance.
 
-Walks start at every word of a document, and at every character of runs of more
-than LONG_WORD bytes without a space, as in scripts that write none.  Text is
+An item's walks start at every word, and at every character of runs of more than
+LONG_WORD bytes without a space, as in scripts that write none.  So a document
+needs only every third such start for long windows, and every one for short ones.  Text is
 compared as UTF-8 bytes with A-Z in lower case.
 """
 
@@ -28,12 +29,12 @@ from pyspark.sql import functions as F
 from lyceum.llm.texts import lower_ascii, text_blocks, text_bytes, word_spans
 
 # A key holds eight samples, one byte each.
-WALKS, KEYS, SAMPLES, VOTES = 4, 16, 8, 2
-SHORTEST, LONGEST_WINDOW = 24, 64
+WALKS, KEYS, SAMPLES, VOTES = 2, 16, 8, 2
+SHORTEST, LONGEST_WINDOW = 24, 40
 LONG_WORD = 16
 BLOCK_BYTES = 2 << 20
 # So many walks run at a time that their places stay in the cache.
-_TOGETHER = 1 << 13
+_TOGETHER = 1 << 14
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,6 +51,19 @@ def _starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.searchsorted(offsets, starts, "right") - 1
 
 
+def window_of(size: int) -> int:
+    """The window of an item of ``size`` bytes: half of it in steps of 8 bytes, so that few lengths occur."""
+    return min(LONGEST_WINDOW, max(SHORTEST, size) // 16 * 8)
+
+
+def _document_starts(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts that suffice in documents, counted anew in each text."""
+    starts, text = _starts(data, offsets)
+    order = np.arange(len(starts)) - np.searchsorted(starts, offsets)[text]
+    some = order % max(1, window // 13) == 0
+    return starts[some], text[some]
+
+
 @cache
 def _plan(window: int, walk: int) -> tuple[np.ndarray, dict[int, list[tuple[int, int]]]]:
     """Whether a walk moves on at each step and symbol, and which samples (key, number) each step gives."""
@@ -126,15 +140,16 @@ def _slots(keys: np.ndarray, size: int) -> np.ndarray:
 
 
 def index_items(ids: list[int], texts: list[str]) -> ItemIndex:
+    """Index items that have the same window."""
     data, offsets = text_bytes(pa.array(texts, pa.string()))
     data = lower_ascii(data)
     starts, owner = _starts(data, offsets)
-    window = int(np.clip(np.diff(offsets).min(), SHORTEST, LONGEST_WINDOW))
+    window = window_of(int(np.diff(offsets).min()))
     # An item's first start counts even if blanks before it leave less than a window.
     fits = (starts + window <= offsets[owner + 1]) | (np.diff(owner, prepend=-1) > 0)
     starts, owner = starts[fits], owner[fits]
     padded, keys = np.concatenate([data, np.zeros(2 * window, np.int64)]), []
-    size = 1 << max(12, 4 + len(starts).bit_length())
+    size = 1 << max(12, 5 + len(starts).bit_length())
     for walk in range(WALKS):
         keys.append([])
         for key in _walk_keys(padded, starts, window, walk):
@@ -149,8 +164,10 @@ def index_items(ids: list[int], texts: list[str]) -> ItemIndex:
 
 def _candidates(data: np.ndarray, offsets: np.ndarray, index: ItemIndex) -> list[tuple[int, int, int]]:
     """(text, item, about where the item would start) that at least VOTES windows or sets of samples agree on."""
-    starts, text = _starts(data, offsets)
-    padded, found = np.concatenate([data, np.zeros(2 * index.window, np.int64)]), [np.zeros((0, 3), np.int64)]
+    starts, text = _document_starts(data, offsets, index.window)
+    padded, found = np.concatenate([data, np.zeros(2 * index.window, np.int64)]), [np.zeros(0, np.int64)]
+    # An item's place may lie a little before the data.
+    wide = (len(data) >> 5) + (1 << 20)
     for first in range(0, len(starts), _TOGETHER):
         here = starts[first:first + _TOGETHER]
         for walk, tables in enumerate(index.keys):
@@ -161,9 +178,11 @@ def _candidates(data: np.ndarray, offsets: np.ndarray, index: ItemIndex) -> list
                 hit = np.repeat(maybe, size)
                 k = order[np.arange(len(hit)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(low, size)]
                 # Places within 32 bytes of each other are one candidate: the comparison looks further around.
-                found.append(np.stack([text[first + hit], index.owner[k], (here[hit] - index.place[k]) >> 5], axis=1))
-    places, votes = np.unique(np.concatenate(found), axis=0, return_counts=True)
-    return [tuple(p) for p in places[votes >= VOTES].tolist()]
+                place = (here[hit] - index.place[k] >> 5) + (1 << 19)
+                found.append((text[first + hit] * len(index.ids) + index.owner[k]) * wide + place)
+    places, votes = np.unique(np.concatenate(found), return_counts=True)
+    pair, place = np.divmod(places[votes >= VOTES], wide)
+    return list(zip((pair // len(index.ids)).tolist(), (pair % len(index.ids)).tolist(), (place - (1 << 19)).tolist()))
 
 
 def _confirm(around: bytes, item: bytes, allowed: int) -> tuple[int, int, int] | None:
@@ -186,13 +205,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
     turn it into a part of the document; of several places one with fewest edits
     counts.  Items shorter than SHORTEST bytes say nothing and are left out, as
     are null texts.  Documents that share an id give their rows under that id.
-    The benchmark is read in blocks of bounded size, each held against all documents.
+    The benchmark is read in blocks of bounded size, each held against all documents;
+    items with different windows are in different blocks.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where(
         F.octet_length("text") >= SHORTEST)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = f"{id_col} long, item_id long, edits int, similarity double, start long, end long"
-    out, block, size = docs.sparkSession.createDataFrame([], schema), [], 0
+    out = docs.sparkSession.createDataFrame([], schema)
+    blocks: dict[int, list] = {}
+    sizes: dict[int, int] = {}
 
     def search(block: list) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(index_items([r["id"] for r in block], [r["text"] for r in block]))
@@ -230,11 +252,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
         return rows.mapInArrow(apply, schema)
 
     for row in items.toLocalIterator():
-        block.append(row)
-        size += len(row["text"].encode())
-        if size > BLOCK_BYTES:
-            out, block, size = out.unionByName(search(block)), [], 0
-    return out.unionByName(search(block)) if block else out
+        size = len(row["text"].encode())
+        window = window_of(size)
+        blocks.setdefault(window, []).append(row)
+        sizes[window] = sizes.get(window, 0) + size
+        if sizes[window] > BLOCK_BYTES:
+            out, sizes[window] = out.unionByName(search(blocks.pop(window))), 0
+    for block in blocks.values():
+        out = out.unionByName(search(block))
+    return out
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
