@@ -175,6 +175,30 @@ def _has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
+def label_texts(texts: pa.Array, field: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's language, mean probability of it over the words, and number of switches between languages."""
+    names = np.array([*field.languages, UNKNOWN], dtype=object)
+    data, offsets = text_bytes(texts)
+    starts, ends, bounds = word_spans(data, offsets)
+    n = len(offsets) - 1
+    best, score, switches = np.full(n, len(names) - 1), np.zeros(n), np.zeros(n, np.int64)
+    # Most texts have an ASCII letter; only the others are looked at closely.
+    letters = np.array(pc.fill_null(pc.match_substring_regex(texts, "[A-Za-z]"), False))
+    for i in np.flatnonzero(~letters & (np.diff(offsets) > 0)):
+        letters[i] = _has_letter(texts[i].as_py())
+    if len(starts) and field.languages:
+        p = word_probabilities(_emissions(field, _features(data, starts, ends)), bounds, field.transitions)
+        total = np.concatenate([np.zeros((1, p.shape[1])), np.cumsum(p, axis=0)])
+        mean = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(1, np.diff(bounds))[:, None]
+        top = p.argmax(axis=1)
+        moved = np.concatenate([[0, 0], np.cumsum(top[1:] != top[:-1])])
+        best = np.where(letters, mean.argmax(axis=1), best)
+        score = np.where(letters, mean.max(axis=1).clip(0, 1), 0.0)
+        full = letters & (np.diff(bounds) > 0)
+        switches[full] = moved[bounds[1:][full]] - moved[bounds[:-1][full] + 1]
+    return names[best], score, switches
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's id, ``lang_pred``, ``score`` (mean word probability) and ``n_switches`` between languages.
 
@@ -185,29 +209,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field = shared.value
-        names = np.array([*field.languages, UNKNOWN], dtype=object)
         for batch in text_blocks(batches, "text"):
-            data, offsets = text_bytes(batch.column("text"))
-            starts, ends, bounds = word_spans(data, offsets)
-            n = len(offsets) - 1
-            best, score, switches = np.full(n, len(names) - 1), np.zeros(n), np.zeros(n, np.int64)
-            # Most texts have an ASCII letter; only the others are looked at closely.
-            letters = np.array(pc.fill_null(pc.match_substring_regex(batch.column("text"), "[A-Za-z]"), False))
-            for i in np.flatnonzero(~letters & (np.diff(offsets) > 0)):
-                letters[i] = _has_letter(batch.column("text")[i].as_py())
-            if len(starts) and field.languages:
-                p = word_probabilities(_emissions(field, _features(data, starts, ends)), bounds, field.transitions)
-                total = np.concatenate([np.zeros((1, p.shape[1])), np.cumsum(p, axis=0)])
-                mean = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(1, np.diff(bounds))[:, None]
-                top = p.argmax(axis=1)
-                moved = np.concatenate([[0, 0], np.cumsum(top[1:] != top[:-1])])
-                best = np.where(letters, mean.argmax(axis=1), best)
-                score = np.where(letters, mean.max(axis=1).clip(0, 1), 0.0)
-                full = letters & (np.diff(bounds) > 0)
-                switches[full] = moved[bounds[1:][full]] - moved[bounds[:-1][full] + 1]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names[best], pa.string()), pa.array(score),
-                                              pa.array(switches)], ["id", "lang_pred", "score", "n_switches"])
+            best, score, switches = label_texts(batch.column("text"), shared.value)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(best, pa.string()), pa.array(score), pa.array(switches)],
+                                             ["id", "lang_pred", "score", "n_switches"])
 
     schema = StructType([rows.schema["id"], StructField("lang_pred", StringType()), StructField("score", DoubleType()),
                          StructField("n_switches", LongType())])
@@ -216,5 +221,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text has a language; nothing is shuffled."""
-    whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
-    return identify(whole, model, "row", "text").where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches, text_col):
+            yield batch.filter(pa.array(label_texts(batch.column(text_col), shared.value)[0] != UNKNOWN))
+
+    return docs.mapInArrow(keep, docs.schema)

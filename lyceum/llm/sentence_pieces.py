@@ -31,6 +31,18 @@ from lyceum.llm.texts import mix, text_blocks, text_bytes
 SPACE = "▁".encode()
 BYTE_PENALTY = 20.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Longer words, in bytes, are cut where no piece can cross; those left long are searched singly if few share their length.
+LONG_WORD, FEW_WORDS = 48, 40
+
+
+def characters(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each UTF-8 character starts, and its bytes as one number."""
+    head = np.flatnonzero(line & 0xC0 != 0x80)
+    ends, code = np.append(head[1:], len(line)), np.zeros(len(head), np.uint64)
+    for i in range(4):
+        inside = head + i < ends
+        code[inside] = code[inside] << np.uint64(8) | line[head[inside] + i]
+    return head, code
 
 
 @dataclass(frozen=True)
@@ -53,6 +65,19 @@ class Vocabulary:
         order = np.argsort(hashes)
         return hashes[order], ids[order]
 
+    @cached_property
+    def lookup(self) -> dict[bytes, int]:
+        """The searchable pieces by their bytes."""
+        return {self.pieces[i]: i for i in self.keys[1].tolist()}
+
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        """Sorted codes of all two characters that follow each other in some piece."""
+        pieces = list(self.lookup)
+        head, code = characters(np.frombuffer(b"".join(pieces), np.uint8))
+        first = np.isin(head, np.cumsum([0, *map(len, pieces)]))
+        return np.unique((code[:-1] << np.uint64(32) | code[1:])[~first[1:]])
+
 
 def piece_hash(piece: bytes) -> np.uint64:
     """The hash that the search extends byte by byte, from a piece's last byte to its first."""
@@ -113,6 +138,40 @@ def best_pieces(words: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray,
     return out, out >= 0
 
 
+def best_pieces_of_one(word: bytes, vocabulary: Vocabulary) -> np.ndarray:
+    """Ids of the best segmentation of one long word, where steps over a single row would cost more than they do."""
+    ids, longest = vocabulary.lookup, vocabulary.longest
+    values, single = vocabulary.scores.tolist(), vocabulary.byte_ids.tolist()
+    floor = min(values[i] for i in ids.values()) - BYTE_PENALTY
+    score, back, piece = [0.0], [0], [0]
+    for end in range(1, len(word) + 1):
+        top, start, chosen = score[end - 1] + floor, end - 1, single[word[end - 1]]
+        for at in range(end - 1, max(-1, end - 1 - longest), -1):
+            i = ids.get(word[at:end])
+            if i is not None and score[at] + values[i] > top:
+                top, start, chosen = score[at] + values[i], at, i
+        score.append(top)
+        back.append(start)
+        piece.append(chosen)
+    out, at = [], len(word)
+    while at:
+        out.append(piece[at])
+        at = back[at]
+    return np.array(out[::-1], np.int32)
+
+
+def cut_places(line: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Whether no piece can reach from the byte before each place to the byte there.
+
+    That is so between characters that follow each other in no piece.
+    """
+    head, code = characters(line)
+    pairs, known = code[:-1] << np.uint64(32) | code[1:], vocabulary.pairs
+    cut = np.zeros(len(line), bool)
+    cut[head[1:]] = known[np.searchsorted(known, pairs).clip(max=len(known) - 1)] != pairs
+    return cut
+
+
 def encode_column(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """Token ids of every text; a space is put before each non-empty text, as the format asks for."""
     data, offsets = text_bytes(texts)
@@ -130,6 +189,15 @@ def encode_column(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     begin[bounds[:-1][full]] = True
     starts = np.flatnonzero(begin)
     ends = np.append(starts[1:], len(line))
+    long = ends - starts > LONG_WORD
+    if long.any():
+        # Words in scripts without spaces fall into parts that are segmented on their own.
+        inside = np.zeros(len(line) + 1, np.int8)
+        inside[starts[long]] += 1
+        inside[ends[long]] -= 1
+        begin |= cut_places(line, vocabulary) & (np.cumsum(inside[:-1], dtype=np.int8) > 0)
+        starts = np.flatnonzero(begin)
+        ends = np.append(starts[1:], len(line))
     raw = line.tobytes()
     index: dict[bytes, int] = {}
     which = np.fromiter((index.setdefault(raw[s:e], len(index)) for s, e in zip(starts.tolist(), ends.tolist())),
@@ -140,6 +208,10 @@ def encode_column(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     order = np.argsort(lengths, kind="stable")
     for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(words) else []:
         length = int(lengths[group[0]])
+        if length > LONG_WORD and len(group) < FEW_WORDS:
+            for i in group.tolist():
+                found[i] = best_pieces_of_one(words[i], vocabulary)
+            continue
         step = max(1, 2_000_000 // length)
         for at in range(0, len(group), step):
             part = group[at:at + step]
