@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lyceum.llm.texts import lower_ascii, text_blocks, text_bytes, word_spans
+from lyceum.session import fresh_folder
 
 # A key holds eight samples, one byte each.
 WALKS, KEYS, SAMPLES, VOTES = 2, 16, 8, 2
@@ -35,6 +36,8 @@ LONG_WORD = 16
 BLOCK_BYTES = 2 << 20
 # So many walks run at a time that their places stay in the cache.
 _TOGETHER = 1 << 14
+#: Items and texts that are compared at a time.
+_PAIRS = 1024
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -120,6 +123,45 @@ def edit_distance(item: bytes, text: bytes) -> tuple[int, int]:
     return best, end
 
 
+def least_edits(items: list[bytes], texts: list[bytes]) -> np.ndarray:
+    """Fewest edits that turn each item into some part of its text; all pairs advance together, byte by byte."""
+    sizes, out = np.array([len(i) for i in items], np.int64), np.zeros(len(items), np.int64)
+    for words in np.unique((sizes + 63) // 64).tolist():
+        for part in np.array_split(same := np.flatnonzero((sizes + 63) // 64 == words), len(same) // _PAIRS + 1):
+            out[part] = _least_edits([items[i] for i in part], [texts[i] for i in part], words)
+    return out
+
+
+def _least_edits(items: list[bytes], texts: list[bytes], words: int) -> np.ndarray:
+    one, pairs = np.uint64(1), np.arange(len(items))
+    sizes = np.array([len(i) for i in items], np.int64)
+    # Bit p of an item's mask for a byte: whether the byte stands at place p.
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    masks = np.zeros((len(items), 256, words), np.uint64)
+    np.bitwise_or.at(masks, (np.repeat(pairs, sizes), np.frombuffer(b"".join(items), np.uint8), place >> 6), one << (place & 63).astype(np.uint64))
+    # Bytes after a text's end cannot lower the least number of edits.
+    longest = max(map(len, texts))
+    columns = np.frombuffer(b"".join(t.ljust(longest, b"\0") for t in texts), np.uint8).reshape(-1, longest).T
+    up, down = np.full((words, len(items)), ~np.uint64(0)), np.zeros((words, len(items)), np.uint64)
+    top, edits, best = (sizes - 1 & 63).astype(np.uint64), sizes.copy(), sizes.copy()
+    for column in columns:
+        mask = masks[pairs, column].T
+        plus = minus = np.zeros(len(items), np.uint64)
+        for word in range(words):
+            higher, lower = up[word], down[word]
+            same = mask[word] | minus
+            diagonal = ((same & higher) + higher ^ higher) | same
+            more, less = lower | ~(diagonal | higher), higher & diagonal
+            if word == words - 1:
+                edits += (more >> top & one).astype(np.int64) - (less >> top & one).astype(np.int64)
+            shifted, fewer = more << one | plus, less << one | minus
+            beside = mask[word] | lower
+            up[word], down[word] = fewer | ~(beside | shifted), shifted & beside
+            plus, minus = more >> np.uint64(63), less >> np.uint64(63)
+        np.minimum(best, edits, out=best)
+    return best
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """A block of benchmark items with their byte triples and sampled walks."""
@@ -212,6 +254,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
         F.octet_length("text") >= SHORTEST)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = f"{id_col} long, item_id long, edits int, similarity double, start long, end long"
+    fields = pa.schema([(id_col, pa.int64()), ("item_id", pa.int64()), ("edits", pa.int32()), ("similarity", pa.float64()),
+                        ("start", pa.int64()), ("end", pa.int64())])
     out = docs.sparkSession.createDataFrame([], schema)
     blocks: dict[int, list] = {}
     sizes: dict[int, int] = {}
@@ -219,15 +263,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
     def search(block: list) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(index_items([r["id"] for r in block], [r["text"] for r in block]))
 
+        def held(likely: list[tuple], index: ItemIndex) -> pa.RecordBatch:
+            """The items that texts really hold, of (text, its id, item, place, allowed edits, words around the place)."""
+            best: dict[tuple[int, int], tuple] = {}
+            edits = least_edits([index.texts[c[2]] for c in likely], [c[5] for c in likely])
+            for (text, name, item, low, allowed, around), least in zip(likely, edits.tolist()):
+                if least <= allowed and least < best.get((text, item), (0, 1 << 60))[1]:
+                    start, end, _ = _confirm(around, index.texts[item], allowed)
+                    best[text, item] = name, least, 1 - least / len(index.texts[item]), low + start, low + end
+            rows = [(h[0], index.ids[item], *h[1:]) for (_, item), h in best.items()]
+            return pa.RecordBatch.from_arrays([pa.array(c, k.type) for c, k in zip(zip(*rows) if rows else [[]] * 6, fields)], schema=fields)
+
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = shared.value
+            index, likely, before = shared.value, [], 0
+            seen = np.zeros(1 << 16, bool)
             for batch in text_blocks(batches, "text"):
                 data, offsets = text_bytes(batch.column("text"))
-                data, best = lower_ascii(data), {}
-                triples, seen = _triples(data), np.zeros(1 << 16, bool)
+                data, names = lower_ascii(data), batch.column("id")
+                triples = _triples(data)
                 for text, item, place in _candidates(data, offsets, index):
-                    if best.get((text, item), (0, 0, 1))[2] == 0:
-                        continue
                     start, stop, size = int(offsets[text]), int(offsets[text + 1]), len(index.texts[item])
                     allowed = int(size * (1 - similarity) + 1e-9)
                     low, high = max(start, (place << 5) - allowed), min(stop, (place << 5) + size + allowed + 32)
@@ -236,18 +290,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
                     seen[around] = True
                     common = np.count_nonzero(seen[index.triples[item]])
                     seen[around] = False
-                    if common < size - 2 - 3 * allowed:
-                        continue
-                    hit = _confirm(data[low:high].tobytes(), index.texts[item], allowed)
-                    if hit and hit[2] < best.get((text, item), (0, 0, 1 << 60))[2]:
-                        best[text, item] = low - start + hit[0], low - start + hit[1], hit[2]
-                ids = batch.column("id").to_pylist()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids[t] for t, _ in best], pa.int64()), pa.array([index.ids[i] for _, i in best], pa.int64()),
-                     pa.array([h[2] for h in best.values()], pa.int32()),
-                     pa.array([1 - h[2] / len(index.texts[i]) for (_, i), h in best.items()], pa.float64()),
-                     pa.array([h[0] for h in best.values()], pa.int64()), pa.array([h[1] for h in best.values()], pa.int64())],
-                    [id_col, "item_id", "edits", "similarity", "start", "end"])
+                    if common >= size - 2 - 3 * allowed:
+                        likely.append((before + text, names[text].as_py(), item, low - start, allowed, data[low:high].tobytes()))
+                before += batch.num_rows
+                # Compared in large numbers, but with all places of a text together.
+                if len(likely) > 4 * _PAIRS:
+                    yield held(likely, index)
+                    likely = []
+            yield held(likely, index)
 
         return rows.mapInArrow(apply, schema)
 
@@ -266,5 +316,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item; rows without an id stay."""
-    leaks = find_leaks(docs, benchmark, similarity, id_col, text_col).select(F.col(id_col).alias("__leak")).distinct()
+    # Stored first: with the ids' real size known, few of them are broadcast and the documents stay where they are.
+    path = fresh_folder(docs.sparkSession, "leaks")
+    find_leaks(docs, benchmark, similarity, id_col, text_col).select(F.col(id_col).alias("__leak")).distinct().write.parquet(path)
+    leaks = docs.sparkSession.read.parquet(path)
     return docs.join(leaks, docs[id_col] == F.col("__leak"), "left_anti")
