@@ -15,31 +15,43 @@ from lyceum.llm import decontamination, exact_dedup, language_id, near_dedup, se
 from lyceum.session import checkpoint_root, fresh_folder
 
 
+#: Rows that Spark hands to a Python worker at a time, unless the session says otherwise; whole texts make wide rows.
+BATCH_ROWS = 1000
+
+
+def _prepare(spark: SparkSession) -> None:
+    checkpoint_root(spark)
+    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null, empty, or no letters."""
-    checkpoint_root(spark)
+    _prepare(spark)
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of texts that are equal up to ASCII case."""
-    checkpoint_root(spark)
+    _prepare(spark)
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by 80 % or more shared five-word shingles."""
-    checkpoint_root(spark)
+    _prepare(spark)
     return near_dedup.drop_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, edited in at most a fifth of its bytes."""
+    _prepare(spark)
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document that is left, checked by decoding."""
+    _prepare(spark)
     vocabulary = sentence_pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return sentence_pieces.encode(docs.select("doc_id", "text"), vocabulary).select("row.doc_id", "tokens", "n_tokens")
 
