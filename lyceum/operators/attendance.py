@@ -237,23 +237,27 @@ def absent_days(inputs: AbsenceInputs, pupils: DataFrame) -> DataFrame:
     return active.select(*pupils.columns, F.explode(F.array_except(span_dates, F.col("dates"))).alias("day_date"))
 
 
-def weather_keys(dim_weather_df: DataFrame) -> tuple[DataFrame, F.Column]:
-    """Dated members to join on, and the fallback key for days without a reading."""
+def weather_keys(dim_weather_df: DataFrame, unknown: bool = False) -> tuple[DataFrame, F.Column]:
+    """Dated members to join on, and the fallback key for days without a reading.
+
+    The fallback is the earliest reading, whatever key it has, or the member that
+    stands for missing weather if there is no reading or ``unknown`` asks for it.
+    """
     dated = dim_weather_df.where(F.col("weather_date").isNotNull()).select(
         F.col("weather_date").alias("day_date"), "weather_sk")
-    fallback = dim_weather_df.where(F.col("weather_condition") == WEATHER_FALLBACK_CONDITION).select(
-        F.min("weather_sk")).scalar()
-    return dated, F.coalesce(fallback, F.lit(1))
+    missing = dim_weather_df.where(F.col("weather_date").isNull()).select(F.min("weather_sk")).scalar()
+    earliest = dated.select(F.min_by("weather_sk", "day_date")).scalar()
+    return dated, F.coalesce(*([missing, earliest] if unknown else [earliest, missing]), F.lit(1))
 
 
 def fact_absence_rows(spark: SparkSession, inputs: AbsenceInputs, pupils: DataFrame,
-                      dim_weather_df: DataFrame) -> DataFrame:
+                      dim_weather_df: DataFrame, unknown_weather: bool = False) -> DataFrame:
     """Absences with the pupil's attributes carried along, day_sk and weather_sk.
 
     ``pupils`` is ``dim_student`` when the stored fact needs student_sk, or
     ``pupil_members`` when only natural values are reported (no numbering).
     """
-    dated, fallback = weather_keys(dim_weather_df)
+    dated, fallback = weather_keys(dim_weather_df, unknown_weather)
     return (absent_days(inputs, pupils)
             .join(F.broadcast(span_frame(spark, inputs.span)), "day_date")
             .join(F.broadcast(dated), "day_date", "left")
@@ -265,9 +269,9 @@ FACT_ABSENCE_COLUMNS = ("day_sk", "weather_sk", "student_sk", "nb_absence")
 
 
 def fact_absence(spark: SparkSession, inputs: AbsenceInputs, dim_student_df: DataFrame,
-                 dim_weather_df: DataFrame) -> DataFrame:
+                 dim_weather_df: DataFrame, unknown_weather: bool = False) -> DataFrame:
     """Inferred absences: (day_sk, weather_sk, student_sk, nb_absence=1)."""
-    return fact_absence_rows(spark, inputs, dim_student_df, dim_weather_df).select(*FACT_ABSENCE_COLUMNS)
+    return fact_absence_rows(spark, inputs, dim_student_df, dim_weather_df, unknown_weather).select(*FACT_ABSENCE_COLUMNS)
 
 
 MART_ATTENDANCE_COLUMNS = ("year_name", "semester_code", "month_name", "month_number", "day_name",

@@ -7,6 +7,8 @@ rows per school year, so later jobs broadcast it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,3 +144,9 @@ def announced_holidays(holidays: DataFrame) -> DataFrame:
         F.explode(F.sequence("first_day", "last_day")).alias("holiday_date"), "name", "listed_on", "oid")
     return days.groupBy("holiday_date").agg(
         F.max_by("name", F.struct("listed_on", "oid")).alias("holiday_name"))
+
+
+def announced_calendar(holidays: DataFrame, start: dt.date, end: dt.date, label: str) -> SchoolCalendar:
+    """The school year from ``start`` to ``end`` with the closures announced for it; at most one row per day is read."""
+    days = announced_holidays(holidays).where(F.col("holiday_date").between(start, end)).orderBy("holiday_date").collect()
+    return SchoolCalendar(start, end, label, tuple((d["holiday_date"], d["holiday_date"], d["holiday_name"] or "") for d in days))

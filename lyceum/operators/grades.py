@@ -10,6 +10,8 @@ tenth of all marks never lands whole in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -245,6 +247,23 @@ MART_PERFORMANCE_COLUMNS = ("year_natural_key", "year_name", "semester_code", "l
                             "avg_grade", "success_rate", "nb_students")
 
 
+RESULT_KEYS = ("year_natural_key", "semester_code", "level_name", "branch_name", "content_natural_key")
+RESULT_FIGURES = ("avg_grade", "success_rate", "nb_students")
+
+
+def changed_results(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of one performance mart whose figures differ in a later one, with old and new figures.
+
+    Results that only one of the two holds are not listed.
+    """
+    old = before.select(*[F.col(c).alias(f"_{c}") for c in RESULT_KEYS], "content_name",
+                        *[F.col(c).alias(f"old_{c}") for c in RESULT_FIGURES])
+    new = after.select(*RESULT_KEYS, *[F.col(c).alias(f"new_{c}") for c in RESULT_FIGURES])
+    same = reduce(and_, [F.col(f"_{c}").eqNullSafe(F.col(c)) for c in RESULT_KEYS])
+    changed = reduce(or_, [~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in RESULT_FIGURES])
+    return old.join(new, same).where(changed).select(*RESULT_KEYS, "content_name", *[f"{age}_{c}" for c in RESULT_FIGURES for age in ("old", "new")])
+
+
 def mart_performance(fact: DataFrame, dims: GradeDimensions) -> DataFrame:
     """Each fact row labelled by its members; the year is reached through the term."""
     return (fact

@@ -7,6 +7,9 @@ work grows with the tables it reads.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,10 +231,6 @@ def dim_day(spark: SparkSession, root: str, calendar: SchoolCalendar = DEFAULT_C
     return attendance(spark, root, calendar).day
 
 
-def holiday_days(spark: SparkSession, root: str, calendar: SchoolCalendar = DEFAULT_CALENDAR) -> DataFrame:
-    return cal.holiday_days(spark, calendar)
-
-
 def active_students(spark: SparkSession, root: str) -> DataFrame:
     m = attendance(spark, root)
     seen = att.seen_dates(m.src.presence_journal)
@@ -457,19 +456,48 @@ def fresh_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
             "mart_attendance": m.mart}
 
 
+#: Functions that run any static method of the JVM.
+UNSAFE_FUNCTIONS = ("java_method", "reflect", "try_reflect")
+
+
+def _nodes(tree: object) -> Iterator[dict]:
+    if isinstance(tree, dict):
+        yield tree
+    for part in tree.values() if isinstance(tree, dict) else tree if isinstance(tree, list) else ():
+        yield from _nodes(part)
+
+
+def check_query(spark: SparkSession, statement: str) -> None:
+    """Raise ``ValueError`` unless the statement is a pure query over the warehouse tables.
+
+    It is only parsed, subqueries included; nothing in it runs.
+    """
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    try:
+        plan = parser.parsePlan(f"SELECT * FROM (\n{statement}\n)")  # the grammar admits nothing but a query here
+    except ParseException as error:
+        raise ValueError("only SELECT statements are run") from error
+    nodes = list(_nodes(json.loads(plan.toJSON())))
+    known = {f"[{name}]" for name in TABLES} | {f"[{part['_1'].lower()}]" for n in nodes for part in n.get("cteRelations", ())}
+    for node in nodes:
+        kind = node.get("class", "").rpartition(".")[2]
+        if kind == "UnresolvedRelation" and node["multipartIdentifier"].lower() not in known:
+            raise ValueError(f"no warehouse table: {node['multipartIdentifier']}")
+        if kind == "UnresolvedFunction" and node["nameParts"].strip("[]").rpartition(", ")[2].lower() in UNSAFE_FUNCTIONS:
+            raise ValueError(f"not allowed here: {node['nameParts']}")
+
+
 def adhoc_sql(spark: SparkSession, root: str, statement: str = EXAMPLE_SQL, folder: str | None = None) -> DataFrame:
     """Run a caller's SELECT over the warehouse tables and marts (registered as temp views).
 
     They are those stored in warehouse ``folder``, or built from the extracts.
-    Use ``preview(df)`` for the first 20 rows.
+    Use ``preview(df)`` for the first 20 rows.  Refused are statements that are
+    no query, read any other table or a file, or call methods of the JVM.
     """
+    check_query(spark, statement)
     views = {name: Warehouse(spark, folder).table(name) for name in TABLES} if folder else fresh_tables(spark, root)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    try:
-        spark.sql(f"SELECT * FROM (\n{statement}\n)")  # the grammar admits nothing but a query here
-    except ParseException as error:
-        raise ValueError("only SELECT statements are run") from error
     return spark.sql(statement)
 
 

@@ -4,7 +4,8 @@ A table is a folder of segments ``<seq>-<base|add>-<id>``.  Spark's output
 committer writes ``_SUCCESS`` into a segment only after the whole write job
 has committed, so a segment without it (a write that failed or was stopped)
 is ignored.  A table's rows are its latest committed ``base`` segment plus
-every committed ``add`` segment after it.  Appends add a segment; a full
+every committed ``add`` segment after it, and of each named part (``part_<name>``)
+the latest segment after it.  Appends add a segment; a full
 replacement writes a new base, so readers switch to the new rows only once
 they are completely written and the old rows stay readable until then.
 One writer per warehouse is assumed.
@@ -12,6 +13,7 @@ One writer per warehouse is assumed.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +51,9 @@ class TableStore:
         """Committed segments that make up the table now."""
         committed = [(seq, kind, seg) for seq, kind, seg, done in self._listing(name) if done]
         bases = [i for i, (_, kind, _) in enumerate(committed) if kind == "base"]
-        start = bases[-1] if bases else 0
-        return [f"{self._dir(name)}/{seg}" for _, _, seg in committed[start:]]
+        now = committed[bases[-1] if bases else 0:]
+        latest = {kind: seg for _, kind, seg in now}
+        return [f"{self._dir(name)}/{seg}" for _, kind, seg in now if not kind.startswith("part_") or latest[kind] == seg]
 
     def exists(self, name: str) -> bool:
         return bool(self.segments(name))
@@ -73,3 +76,7 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame) -> str:
         return self._write(name, df, "base")
+
+    def replace_part(self, name: str, part: str, df: DataFrame) -> str:
+        """Replace what an earlier call stored as ``part``; all other rows stay in their own files."""
+        return self._write(name, df, "part_" + re.sub("[^A-Za-z0-9]", "_", part))

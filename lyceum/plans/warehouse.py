@@ -124,9 +124,9 @@ class Warehouse:
     # ------------------------------------------------------------ loads
 
     def merge_dimension(self, name: str, members: DataFrame, order: list[Column | str],
-                        distributed: bool = False) -> DataFrame:
-        """Insert members whose load key is new, numbered from the stored maximum plus one."""
-        keys, sk = DIMENSIONS[name]
+                        distributed: bool = False, keys: tuple[str, ...] = ()) -> DataFrame:
+        """Insert members whose load key (``keys`` or the usual one) is new, numbered from the stored maximum plus one."""
+        keys, sk = keys or DIMENSIONS[name][0], DIMENSIONS[name][1]
         stored = self.table(name)
         cond = reduce(lambda a, b: a & b, [members[k].eqNullSafe(stored[k]) for k in keys])
         new = members.join(stored.select(*keys), cond, "left_anti")
@@ -144,20 +144,31 @@ class Warehouse:
         """Write the new rows as a new base segment; the old rows stay until it commits."""
         return self._write(name, df, self.store.replace)
 
+    def replace_part(self, name: str, part: str, df: DataFrame) -> int:
+        """Replace one named part of a table; the files of its other rows are not touched."""
+        return self._write(name, df, lambda table, rows: self.store.replace_part(table, part, rows))
+
     # ------------------------------------------------------------ grade side
 
     def grade_dimensions(self) -> gr.GradeDimensions:
         return gr.GradeDimensions(self.table("dim_year"), self.table("dim_semester"), self.table("dim_level"),
                                   self.table("dim_branch"), self.table("dim_content"))
 
-    def load_grades(self, src: SchoolSources, scale: GradeScale = DEFAULT_SCALE) -> None:
-        """Merge the five grade dimensions, then insert new fact_performance rows."""
+    def load_grades(self, src: SchoolSources, scale: GradeScale = DEFAULT_SCALE, restate: bool = False) -> None:
+        """Merge the five grade dimensions, then insert new fact_performance rows.
+
+        With ``restate`` the whole fact is replaced by what the sources give now,
+        so late marks change published figures; members keep their keys either way.
+        """
         for t in ("grid_lines", "grids", "study_plans", "school_years", "school_periods", "subjects"):
             self.report.read[t] = src.table(t).count()
         self.load_grade_dimensions(src)
         fact = gr.fact_performance(src.grid_lines, src.grids, src.study_plans, src.school_periods,
                                    src.school_years, self.grade_dimensions(), scale)
-        self.insert_fact("fact_performance", fact)
+        if restate:
+            self.replace_table("fact_performance", fact)
+        else:
+            self.insert_fact("fact_performance", fact)
 
     def load_grade_dimensions(self, src: SchoolSources) -> None:
         """Merge dim_year, dim_semester, dim_level, dim_branch and dim_content."""
@@ -182,13 +193,7 @@ class Warehouse:
         spark = self.spark
         for t in ("presence_journal", "students", "zones", "weather_days"):
             self.report.read[t] = src.table(t).count()
-        if self.table("dim_semester").count() == 0:
-            year = self.merge_dimension("dim_year", src.school_years.select(
-                F.col("oid").alias("year_natural_key"), F.col("description").alias("year_name")).distinct(),
-                ["year_natural_key", F.col("year_name").asc_nulls_first()])
-            self.merge_dimension("dim_semester", gr.semester_members(src.school_periods, year),
-                                 ["year_sk", "semester_code"])
-        semester = self.table("dim_semester")
+        semester = self.terms(src)
         fresh_month = cal.dim_month(spark, semester).checkpoint()
         month = self.merge_dimension("dim_month", fresh_month, ["month_sk"])
         fresh_week = cal.dim_week(spark, month, calendar)
@@ -213,6 +218,55 @@ class Warehouse:
         self.replace_table("dim_day", day)
         self.replace_table("fact_absence", fact)
 
+    def terms(self, src: SchoolSources) -> DataFrame:
+        """The stored terms; years and terms are loaded first if there are none."""
+        if self.table("dim_semester").count() == 0:
+            year = self.merge_dimension("dim_year", src.school_years.select(
+                F.col("oid").alias("year_natural_key"), F.col("description").alias("year_name")).distinct(),
+                ["year_natural_key", F.col("year_name").asc_nulls_first()])
+            self.merge_dimension("dim_semester", gr.semester_members(src.school_periods, year),
+                                 ["year_sk", "semester_code"])
+        return self.table("dim_semester")
+
+    def load_school_year(self, src: SchoolSources, calendar: SchoolCalendar = DEFAULT_CALENDAR) -> None:
+        """Load one school year's calendar and absences beside those of other years.
+
+        Months and weeks belong to the terms of the year named by the calendar's
+        label; the load fails, with stored absences as they were, if one of its
+        three terms is missing.  Loading a year again replaces that year only, and
+        its days keep their keys.  Days without a weather reading get a member that
+        stands for missing weather.  ``load_attendance`` puts one year in place of
+        all that is stored here, so a warehouse is loaded by one of the two.
+        """
+        spark, label = self.spark, calendar.label
+        for t in ("presence_journal", "students", "zones", "weather_days"):
+            self.report.read[t] = src.table(t).count()
+        named = self.terms(src).join(self.table("dim_year").where(F.col("year_name") == label).select("year_sk"), "year_sk", "left_semi")
+        fresh_month = cal.dim_month(spark, named).checkpoint()
+        month = self.merge_dimension("dim_month", fresh_month, ["month_sk"], keys=("month_number", "semester_sk"))
+        month = month.join(fresh_month.select("month_number", "semester_sk"), ["month_number", "semester_sk"], "left_semi")
+        fresh_week = cal.dim_week(spark, month, calendar)
+        week = self.merge_dimension("dim_week", fresh_week.drop("week_sk"), ["week_number"])
+        fresh_day = cal.dim_day(spark, fresh_week, calendar)
+        stored = self.table("dim_day").select(F.col("day_sk").alias("known"), "day_natural_key").checkpoint()
+        top = stored.agg(F.max("known")).first()[0] or 0
+        day = (fresh_day.join(fresh_week.select("week_sk", "week_code"), "week_sk").drop("week_sk")
+               .join(week.select("week_sk", "week_code"), "week_code")
+               .join(F.broadcast(stored), "day_natural_key", "left")
+               .withColumn("day_sk", F.coalesce("known", F.col("day_sk") + top).cast("int")).drop("known", "week_code").checkpoint())
+        zone_members = att.dim_zone(src.zones).withColumn(
+            "_first", F.col("zone_natural_key") != att.UNKNOWN_ZONE[1]).drop("zone_sk")
+        zone = self.merge_dimension("dim_zone", zone_members, ["_first", "zone_description"])
+        student = self.merge_dimension("dim_student", att.dim_student(src.students, src.zones, zone).drop("student_sk"),
+                                       ["student_natural_key"], distributed=True)
+        inputs = att.prepare_absences(spark, src.presence_journal, day)
+        lo, hi = att.clamp_window(inputs.journal, calendar)
+        members = att.weather_members(src.weather_days, lo, hi).unionByName(att.weather_fallback(spark).drop("weather_sk"))
+        weather = self.merge_dimension("dim_weather", members, [F.col("weather_date").asc_nulls_first()])
+        fact = att.fact_absence(spark, inputs, student, weather, unknown_weather=True).checkpoint()
+        self.replace_part("dim_day", label, day)
+        self.replace_part("fact_absence", label, fact)
+
     # ------------------------------------------------------------ marts
 
     def mart_performance(self) -> DataFrame:
@@ -250,6 +304,21 @@ class Warehouse:
                 .join(F.broadcast(self.table("dim_weather").select("weather_sk", "weather_date")), "weather_sk")
                 .select("student_natural_key", "absence_date", "weather_date", "nb_absence"))
 
+    def absences_by_month(self) -> DataFrame:
+        """Stored absences per school year and month, with those on rainy days and on days without a weather reading.
+
+        A day counts for the month of its week.
+        """
+        labels = att.calendar_labels(self.table("dim_day"), self.table("dim_week"), self.table("dim_month"),
+                                     self.table("dim_semester"), self.table("dim_year"))
+        daily = self.table("fact_absence").groupBy("day_sk", "weather_sk").agg(F.sum("nb_absence").alias("n"))
+        read = F.col("weather_date").isNotNull()
+        return (daily.join(F.broadcast(labels), "day_sk")
+                .join(F.broadcast(self.table("dim_weather").select("weather_sk", "weather_date", "rain_flag")), "weather_sk")
+                .groupBy("year_name", "month_number", "month_name", "semester_code")
+                .agg(F.sum("n").alias("absences"), F.sum(F.when(read & (F.col("rain_flag") == 1), F.col("n")).otherwise(0)).alias("rainy_absences"),
+                     F.sum(F.when(~read, F.col("n")).otherwise(0)).alias("no_reading_absences")))
+
     def dimension_members(self, names: tuple[str, ...] = ("dim_year", "dim_semester", "dim_level", "dim_branch",
                                                           "dim_content")) -> DataFrame:
         """(dimension, natural_key, sk) of stored members; composite keys joined by '|'."""
