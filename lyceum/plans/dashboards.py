@@ -122,9 +122,9 @@ def suggestion_digest(mart_perf: DataFrame, mart_att: DataFrame) -> DataFrame:
     label = F.when(F.col("condition") == "Rain", F.lit("Pluie")).otherwise(F.lit("Sans pluie"))
     rain = one(rp.absences_by_rain(mart_att)
                .select(F.struct(label.alias("l"), F.col("absences").alias("n")).alias("p"))
-               .agg(F.array_join(F.transform(F.sort_array(F.collect_list("p")),
-                                             lambda p: F.concat(p["l"], F.lit(": "), p["n"].cast("string"))), ", ")
-                    .alias("rain_impact")))
+               .agg(F.nullif(F.array_join(F.transform(F.sort_array(F.collect_list("p")),
+                                                      lambda p: F.concat(p["l"], F.lit(": "), p["n"].cast("string"))), ", "),
+                             F.lit("")).alias("rain_impact")))
     out = base
     for part in (perf, wb, ws, total, wz, wm, rain):
         out = out.join(F.broadcast(part), "_k", "left")
