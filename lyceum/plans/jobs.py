@@ -21,6 +21,7 @@ from lyceum.operators import attendance as att
 from lyceum.operators import constraints as cc
 from lyceum.operators import calendar as cal
 from lyceum.operators import classes as cl
+from lyceum.operators import difficulty as dy
 from lyceum.operators import grades as gr
 from lyceum.operators import quality as qa
 from lyceum.operators import models as ml
@@ -381,6 +382,11 @@ def duplicate_student_clusters(spark: SparkSession, root: str) -> DataFrame:
     return an.duplicate_student_clusters(sources(spark, root).students)
 
 
+def assessment_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return dy.assessment_difficulty(sources(spark, root).grid_lines)
+
+
 # ---------------------------------------------------------------- text and retrieval
 
 def route_questions(spark: SparkSession, root: str) -> DataFrame:
