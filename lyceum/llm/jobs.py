@@ -66,8 +66,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Context-model and unigram log-probabilities of every document; fold 1 of 5 is held out of training."""
     docs = _table(spark, folder, "documents").withColumn("held_out", _fold("doc_id", 5) == 1)
-    trie = ppm.train(docs.where("not held_out").select("text"))
-    scores = ppm.score(docs, trie).groupBy("doc_id").agg(F.sum("score").alias("score"))
+    scores = ppm.score(docs, "not held_out").groupBy("doc_id").agg(F.sum("score").alias("score"))
     base = word_scores.score(docs, "not held_out")
     return (base.join(scores, base["doc_id"].eqNullSafe(scores["doc_id"])).drop(scores["doc_id"])
             .select("doc_id", (_fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",

@@ -2,31 +2,38 @@
 
 The trie counts which byte follows each context of up to five bytes in the
 training texts.  A byte is coded in the longest known context; if it never
-followed there, an escape is coded (as likely as the context has distinct
-followers) and the next shorter context decides among the bytes not excluded
+followed there, an escape is coded (half a count for each distinct
+follower, taken from that follower's own) and the next shorter context decides among the bytes not excluded
 yet.  Texts are lower-cased in A-Z, begin at a start mark and end with an end
 mark, so the probabilities of all texts add up to at most one.
 
-Counts cover all training texts.  The trie sent to the tasks has a bounded
-size: past it, the rarest longest contexts are forgotten and their counts only
-serve the shorter ones.
+The trie is never in one place.  Documents are dealt to blocks of about 32 MB,
+and each block asks for the distinct byte strings in it.  Their counts are summed
+over all blocks, and strings whose contexts end in the same two bytes are rated
+together, as all their contexts of two bytes or more stand there too; counts of
+single bytes and pairs, at most 65,536, go to every task.  The rates are joined
+back to the blocks that asked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lyceum.llm.texts import lower_ascii, text_blocks, text_bytes
+from lyceum.session import fresh_folder
 
 ORDER = 5
 # Bytes that UTF-8 never uses.
-FORGOTTEN, START, END = 0xFD, 0xFE, 0xFF
+START, END = 0xFE, 0xFF
+BLOCK_BYTES = 32 << 20
+GROUP_STRINGS = 500_000
 _BYTE = np.uint64(8)
 
 
@@ -68,11 +75,12 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 class Trie:
-    """All levels of the model, from no context up to ORDER bytes."""
+    """Levels of the model from no context up to ``order`` bytes; the shortest may be given."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.levels: list[_Level] = []
-        for size in range(1, ORDER + 2):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, shortest: Sequence[_Level] = (), order: int = ORDER):
+        self.levels: list[_Level] = list(shortest)
+        grams = grams.astype(np.uint64)
+        for size in range(len(shortest) + 1, order + 2 if len(grams) else 0):
             short, at = np.unique(grams & _low(size), return_inverse=True)
             count = np.bincount(at, counts, len(short))
             contexts, first, kinds = np.unique(short >> _BYTE, return_index=True, return_counts=True)
@@ -83,21 +91,21 @@ class Trie:
                 parent = _find(below.contexts, contexts & _low(size - 2))
                 shared = np.add.reduceat(below.counts[_find(below.grams, short & _low(size - 1))], first)
                 rest_total, rest_kinds = below.total[parent] - shared, below.kinds[parent] - kinds
-            self.levels.append(_Level(short, count.astype(np.float32), contexts, total, kinds, rest_total, rest_kinds))
+            self.levels.append(_Level(short, count, contexts, total, kinds, rest_total, rest_kinds))
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """Log-probability of each number's last byte after the bytes before it."""
         out, todo = np.zeros(len(codes)), np.arange(len(codes))
         above = np.full(len(codes), -1)
-        for size in range(ORDER + 1, 0, -1):
+        for size in range(len(self.levels), 0, -1):
             level, code = self.levels[size - 1], codes[todo] & _low(size)
             context, gram = _find(level.contexts, code >> _BYTE), _find(level.grams, code)
             total, kinds = level.total[context], level.kinds[context].astype(float)
-            if size <= ORDER:
+            if size < len(self.levels):
                 longer = self.levels[size]
                 total = np.where(above >= 0, longer.rest_total[above], total)
                 kinds = np.where(above >= 0, longer.rest_kinds[above], kinds)
-            share = np.where(gram >= 0, level.counts[gram], kinds) / np.maximum(total + kinds, 1)
+            share = np.where(gram >= 0, level.counts[gram] - 0.5, kinds / 2) / np.maximum(total, 1)
             out[todo] += np.log10(np.where((context >= 0) & (share > 0), share, 1.0))
             missed = gram < 0
             todo, above = todo[missed], context[missed]
@@ -105,56 +113,65 @@ class Trie:
         return out
 
 
-def count_strings(texts: DataFrame) -> DataFrame:
-    """How often each byte string (context and next byte) occurs in column ``text``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def merged() -> pa.RecordBatch:
-            grams, at = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([c for _, c in held]), len(grams))
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(counts.astype(np.int64))], ["gram", "n"])
-
-        for batch in text_blocks(batches, "text"):
-            held.append(np.unique(byte_strings(*text_bytes(batch.column("text")))[0], return_counts=True))
-            if sum(len(g) for g, _ in held) > 2_000_000:
-                yield merged()
-        if held:
-            yield merged()
-
-    return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def train(texts: DataFrame, max_strings: int = 8_000_000) -> Trie:
-    """Build the trie from all rows of column ``text``; its byte strings number about ``max_strings`` at most."""
-    counts = count_strings(texts).checkpoint()
-    for lost in range(1, ORDER + 1):
-        rows = counts.count()
-        if rows <= max_strings:
-            break
-        rare = counts.approxQuantile("n", [1 - max_strings / 2 / rows], 0.001)[0]
-        marks = sum(FORGOTTEN << 8 * (ORDER - i) for i in range(lost))
-        short = F.col("gram").bitwiseAND((1 << 8 * (ORDER + 1 - lost)) - 1).bitwiseOR(marks)
-        counts = (counts.groupBy(F.when(F.col("n") > rare, F.col("gram")).otherwise(short).alias("gram"))
-                  .agg(F.sum("n").alias("n")).checkpoint())
-    table = counts.toArrow()
-    if not table.num_rows:  # nothing learned: every byte is equally likely
-        return Trie(np.array([END], np.uint64), np.array([1.0]))
-    return Trie(table["gram"].to_numpy().astype(np.uint64), table["n"].to_numpy().astype(float))
-
-
-def score(docs: DataFrame, trie: Trie, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each row's id and ``score``, the log10 probability of its text; a null text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, "text"):
+def _asked(texts: pa.Table) -> pa.Table:
+    """Each distinct byte string of a block, and how often training texts hold it."""
+    held = [(np.zeros(0, np.uint64), np.zeros(0))]
+    for batch in (part for whole in texts.to_batches() for part in text_blocks([whole], "text")):
+        codes, first = byte_strings(*text_bytes(batch.column("text")))
+        trained = np.repeat(batch.column("train").to_numpy(zero_copy_only=False), np.diff(first, append=len(codes)))
+        grams, at = np.unique(codes, return_inverse=True)
+        held.append((grams, np.bincount(at, trained, len(grams))))
+        if len(held) > 8:
+            held = [_merged(held)]
+    grams, counts = _merged(held)
+    return pa.table({"block": np.full(len(grams), texts["block"][0].as_py()), "gram": grams.astype(np.int64), "n": counts.astype(np.int64)})
+
+
+def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    grams, at = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([c for _, c in held]), len(grams))
+
+
+def score(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row's id and ``score``, the log10 probability of its text; a null text counts as empty.
+
+    ``train`` is a condition on ``docs`` that picks the texts to learn from.
+    Without any, all bytes are equally likely.  Texts are scored whole, however
+    long, and repeated rows each get their score.
+    """
+    spark = docs.sparkSession
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.expr(train), F.lit(False)).alias("train"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(max(8, size // BLOCK_BYTES))))
+    path = fresh_folder(spark, "byte-strings")
+    rows.groupBy("block").applyInArrow(_asked, "block long, gram long, n long").write.parquet(path)
+    asked = spark.read.parquet(path)
+
+    pairs = asked.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n"), F.count("*").alias("strings")).toArrow()
+    known = pairs.filter(pc.greater(pairs["n"], 0))
+    # Nothing learned: only an end mark, so that all other bytes are equally likely.
+    shortest = Trie(*(known[c].to_numpy() for c in ("pair", "n")), order=1) if known.num_rows else Trie(np.array([END]), np.ones(1), order=0)
+    groups = max(8, (pc.sum(pairs["strings"]).as_py() or 0) // GROUP_STRINGS)
+
+    def rate(strings: pa.Table) -> pa.Table:
+        grams, counts = strings["gram"].to_numpy().astype(np.uint64), strings["n"].to_numpy()
+        trie = Trie(grams[counts > 0], counts[counts > 0], shortest.levels)
+        return pa.table({"gram": strings["gram"], "log": trie.log10(grams)})
+
+    def total(key: tuple, texts: pa.Table, rates: pa.Table) -> pa.Table:
+        order = np.argsort(rates["gram"].to_numpy())
+        grams, logs = rates["gram"].to_numpy()[order].astype(np.uint64), rates["log"].to_numpy()[order]
+        ids, sums = [], []
+        for batch in (part for whole in texts.to_batches() for part in text_blocks([whole], "text")):
             codes, first = byte_strings(*text_bytes(batch.column("text")))
             distinct, at = np.unique(codes, return_inverse=True)
-            total = np.add.reduceat(shared.value.log10(distinct)[at], first)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(total)], ["id", "score"])
-
-    return rows.mapInArrow(apply, f"id {dict(rows.dtypes)['id']}, score double").withColumnRenamed("id", id_col)
+            ids.append(batch.column("id"))
+            sums.append(np.add.reduceat(logs[np.searchsorted(grams, distinct)][at], first))
+        return pa.table({"id": pa.chunked_array(ids), "score": np.concatenate(sums)})
+
+    context = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
+    rates = (asked.groupBy("gram").agg(F.sum("n").alias("n")).withColumn("part", F.pmod(F.xxhash64(context), F.lit(groups)))
+             .groupBy("part").applyInArrow(rate, "gram long, log double"))
+    answers = asked.select("block", "gram").join(rates, "gram")
+    return (rows.groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(total, f"id {dict(rows.dtypes)['id']}, score double").withColumnRenamed("id", id_col))

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from lyceum.llm.texts import lower_ascii, span_hashes, text_blocks, text_bytes, word_spans
 
 BUCKET_TOKENS = 2_000_000
-FREQUENT = 4000
+# There are at most so many frequent words.
+FREQUENT = 10_000
 NULL_ID = -(1 << 63)
 
 
@@ -38,14 +39,31 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends), np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
 
 
-def _frequent_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int, int]:
-    """Sorted hashes of words common in a few texts, their counts in all training texts; training words and texts.
+def _frequent_words(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of at most FREQUENT words, among them all that make up 2 in FREQUENT words or more.
 
-    Which words these are only matters for speed.
+    Tasks report a word's count in each stretch of text where it makes up 1 in
+    FREQUENT words.  What they leave out of a word's count is less than that
+    share of all words, so the sums of the frequent ones still reach it.
     """
-    some = pa.array([r["text"] for r in docs.select("text").limit(500).collect()], pa.string())
-    hashes, counts = np.unique(_words(some)[0], return_counts=True)
-    common = np.sort(hashes[np.argsort(-counts, kind="stable")[:FREQUENT]])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches, "text"):
+            hashes, n = np.unique(_words(batch.column("text"))[0], return_counts=True)
+            often = n * FREQUENT >= n.sum()
+            hashes, n = np.append(hashes[often].astype(np.int64), 0), np.append(n[often], n.sum())
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(n), pa.array(np.arange(len(n)) == len(n) - 1)],
+                                             ["word", "n", "is_total"])
+
+    found = (docs.select("text").mapInArrow(count, "word long, n long, is_total boolean")
+             .groupBy("word", "is_total").agg(F.sum("n").alias("n")).checkpoint())
+    words = found.where("is_total").agg(F.sum("n")).first()[0] or 0
+    common = found.where(~F.col("is_total") & (F.col("n") * FREQUENT >= words)).toArrow()["word"]
+    return np.sort(common.to_numpy().astype(np.uint64))
+
+
+def _frequent_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Sorted hashes of frequent words, their counts in all training texts; training words and texts."""
+    common = _frequent_words(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, words, texts = np.zeros(len(common), np.int64), 0, 0

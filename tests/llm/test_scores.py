@@ -2,13 +2,17 @@
 
 import hashlib
 import math
+import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lyceum.llm import chat_format, decontamination, jobs, language_id, ppm, toxicity, word_scores
+from lyceum.llm.texts import text_bytes
 
 # Made up: repeated, null, blank and letterless texts.
 TEXTS = ["The cat sat", "the CAT", None, "", " \n", "12 + 7", "unseen words here", "The cat sat"]
@@ -46,11 +50,26 @@ def test_word_scores_follow_the_formula(odd):
 
 
 def test_context_model_prefers_what_it_has_seen(odd):
-    scores = {r["doc_id"]: r["score"] for r in ppm.score(odd, ppm.train(odd.where("doc_id < 6").select("text"))).collect()}
+    scores = {r["doc_id"]: r["score"] for r in ppm.score(odd, "doc_id < 6").collect()}
     assert scores[0] == scores[7] and scores[2] == scores[3] and all(s < 0 for s in scores.values())
     assert scores[0] / len(TEXTS[0]) > scores[6] / len(TEXTS[6])
 
 
+def test_context_model_is_one_trie(spark, odd, monkeypatch):
+    # Made up: random letters in many small blocks and groups, one long text, and the odd rows above.
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abc é漢", k=size)) for size in [*range(40), 300_000]] + TEXTS
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(ppm, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(ppm, "GROUP_STRINGS", 500)
+    got = {r["doc_id"]: r["score"] for r in ppm.score(docs, "doc_id % 2 = 0").collect()}
+    trie = ppm.Trie(*np.unique(ppm.byte_strings(*text_bytes(pa.array(texts[::2])))[0], return_counts=True))
+    expected = [trie.log10(ppm.byte_strings(*text_bytes(pa.array([text], pa.string())))[0]).sum() for text in texts]
+    assert [got[i] for i in range(len(texts))] == pytest.approx(expected)
+    nothing = {r["doc_id"]: r["score"] for r in ppm.score(odd, "false").collect()}
+    assert nothing[0] - nothing[3] == pytest.approx(11 * math.log10(0.5 / 255))
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     known = spark.read.parquet(f"{folder}/documents.parquet").where("lang IS NOT NULL").select("doc_id", "lang")
@@ -76,7 +95,7 @@ def test_odd_and_missing_rows(spark, odd):
     assert {r["lang_pred"] for r in language_id.identify(odd, language_id.train(none)).collect()} == {"und"}
     assert toxicity.score(odd, toxicity.train(odd, labels)).count() == 8
     assert language_id.identify(none, model).count() == toxicity.score(none, toxicity.train(none, labels)).count() == 0
-    assert ppm.score(none, ppm.train(none.select("text"))).count() == 0
+    assert ppm.score(none, "true").count() == 0
     benchmark = odd.select(F.col("doc_id").alias("item_id"), "text")
     assert decontamination.find_leaks(none, benchmark).count() == decontamination.find_leaks(odd, benchmark.where("false")).count() == 0
 
