@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from lyceum.operators import reports as rp
 from lyceum.operators import text as tx
 from lyceum.plans import dashboards as db
 from lyceum.plans.model import AttendanceModel, GradeModel, span_rain, span_weeks
+from lyceum.plans.storage import TableStore
 from lyceum.plans.warehouse import TABLES, Warehouse, run_nightly
 from lyceum.session import checkpoint_root, fresh_folder
 from lyceum.settings import DEFAULT_CALENDAR, DEFAULT_SCALE, GradeScale, SchoolCalendar
@@ -328,6 +330,22 @@ def late_journal_rows(spark: SparkSession, root: str, lateness_hours: float = 24
     return qa.late_journal_rows(sources(spark, root).presence_journal, lateness_hours)
 
 
+def rejected_source_rows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store every mark and journal row that the loads leave out, with the reason, and return the stored table.
+
+    Table ``rejected_rows`` of the warehouse in ``folder`` is replaced as a whole.
+    """
+    model, src = grades(spark, root), sources(spark, root)
+    placed = gr.placed_grids(src.grids, src.study_plans, src.school_periods, src.school_years)
+    marks = qa.rejected_marks(src.grid_lines, src.grids, src.study_plans, gr.keyed_grids(placed, model.dims))
+    sessions = qa.rejected_sessions(src.presence_journal, src.students, cal.school_days(spark))
+    rows = reduce(DataFrame.unionByName, [part.select(F.lit(name).alias("table_name"), "oid", "reason")
+                                          for name, part in (("grid_lines", marks), ("presence_journal", sessions))])
+    store = TableStore(spark, folder or fresh_folder(spark, "rejected-rows"))
+    store.replace("rejected_rows", rows)
+    return store.read("rejected_rows", rows.schema)
+
+
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     src = sources(spark, root)
     return qa.label_distribution(src.grid_lines, src.grids, src.study_plans)
