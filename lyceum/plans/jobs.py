@@ -307,8 +307,7 @@ def journal_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_presence(spark: SparkSession, root: str) -> DataFrame:
-    m = attendance(spark, root)
-    return qa.daily_presence(m.src.presence_journal, m.inputs)
+    return qa.daily_presence(sources(spark, root).presence_journal, cal.school_days(spark))
 
 
 def presence_counts(spark: SparkSession, root: str) -> DataFrame:
