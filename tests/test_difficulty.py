@@ -55,3 +55,13 @@ def test_separate_groups_chains_and_odd_rows(spark):
 
 def test_whole_table(spark, data_dir):
     check(SchoolSources(spark, f"{data_dir}/sf0.01").grid_lines)
+
+
+def test_steps_carry_no_texts(spark, monkeypatch):
+    # Marks made up for the test.
+    rows = [(f"M{i}", f"G{i % 3}", f"P{i % 5}", str(i % 20), None) for i in range(40)]
+    lines = spark.createDataFrame(rows, SCHEMAS["grid_lines"])
+    kept, checkpoint = [], type(lines).checkpoint
+    monkeypatch.setattr(type(lines), "checkpoint", lambda df, *args: kept.append(df) or checkpoint(df, *args))
+    assert assessment_difficulty(lines).count() == 3
+    assert "string" not in dict(kept[-1].dtypes).values()
