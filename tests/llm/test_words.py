@@ -174,3 +174,20 @@ def test_pieces_have_the_best_score_and_long_texts_end():
         assert sum(floor if i in single else vocabulary.scores[i] for i in ids) == pytest.approx(best[-1])
     long = ["".join(chr(rng.randrange(0x4E00, 0x5200)) for _ in range(300_000)), "a" * 50_000]
     assert sentence_pieces.decode_column(sentence_pieces.encode_column(pa.array(long), vocabulary), vocabulary).to_pylist() == long
+
+
+def test_words_are_segmented_once_for_all_blocks(monkeypatch):
+    vocabulary = sentence_pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # Made up: enough words of equal length to be searched together, and some that are searched singly.
+    texts = pa.array([" ".join(f"mot{i:03d}" for i in range(100)), "une école", None, "", "x" * 60])
+    known = sentence_pieces.KnownWords()
+    first = sentence_pieces.encode_column(texts, vocabulary, known)
+    assert first.to_pylist() == sentence_pieces.encode_column(texts, vocabulary).to_pylist()
+    with monkeypatch.context() as patch:
+        for search in ("best_pieces", "best_pieces_of_one"):
+            patch.setattr(sentence_pieces, search, None)
+        assert sentence_pieces.encode_column(texts, vocabulary, known).to_pylist() == first.to_pylist()
+    monkeypatch.setattr(sentence_pieces, "KEPT_BYTES", 1000)
+    small = sentence_pieces.KnownWords()
+    assert sentence_pieces.encode_column(texts, vocabulary, small).to_pylist() == first.to_pylist()
+    assert len(small) < 5
