@@ -85,3 +85,19 @@ def test_daily_presence_holds_no_rows_between_batches(spark, monkeypatch):
     got = {(r[0], r[1].day): r[2] for r in sj.current_daily_presence(spark, f"{base}/counts").collect()}
     assert got == {("A", 1): 31, ("B", 5): 1}
     assert not os.path.exists(f"{base}/ckpt/state")
+
+
+def test_dedup_holds_no_rows_between_batches(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    monkeypatch.setattr(sj, "TASK_ROWS", 2)
+    # Journal rows made up for the test; later arrivals repeat earlier rows, one of them without a start.
+    first = [(f"J{i}", "A", (2020, 10, 1, 8)) for i in range(30)] + [("N", "A", None)]
+    second = [("J7", "A", (2020, 10, 1, 8)), ("N", "A", None), ("K", "A", (2020, 10, 1, 9)), ("L", "B", (2020, 10, 5, 9))]
+    for i, rows in enumerate((first, second)):
+        journal_rows(spark, rows).coalesce(1).write.parquet(f"{base}/landing/{i}")
+    assert sj._tasks(journal_rows(spark, first)) == 16
+    sj.dedup_journal(sj.journal_stream(spark, f"{base}/landing/*"), f"{base}/clean", f"{base}/ckpt")
+    clean = sj.clean_journal(spark, f"{base}/clean")
+    assert clean.columns == SCHEMAS["presence_journal"].fieldNames()
+    assert sorted(r["oid"] for r in clean.collect()) == sorted({r[0] for r in first + second})
+    assert not os.path.exists(f"{base}/ckpt/state")
