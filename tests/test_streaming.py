@@ -101,3 +101,21 @@ def test_dedup_holds_no_rows_between_batches(spark, monkeypatch):
     assert clean.columns == SCHEMAS["presence_journal"].fieldNames()
     assert sorted(r["oid"] for r in clean.collect()) == sorted({r[0] for r in first + second})
     assert not os.path.exists(f"{base}/ckpt/state")
+
+
+def test_absence_stream_equals_batch_load(spark, data_dir):
+    from lyceum.plans.warehouse import Warehouse
+    from lyceum.sources.school import SchoolSources
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = SchoolSources(spark, f"{data_dir}/sf0.001")
+    late = F.coalesce(F.col("recorded_at") >= F.lit("2021-01-15").cast("timestamp_ntz"), F.lit(False))
+    live = Warehouse(spark, f"{base}/live")
+    for i, part in enumerate((~late, late)):
+        src.presence_journal.where(part).coalesce(1).write.parquet(f"{base}/landing/{i}")
+        sj.absence_stream(sj.journal_stream(spark, f"{base}/landing/*"), src, live, f"{base}/journal", f"{base}/ckpt")
+    batch = Warehouse(spark, f"{base}/batch")
+    batch.ensure_tables()
+    batch.load_attendance(src)
+    assert sorted(map(str, live.labelled_absences().collect())) == sorted(map(str, batch.labelled_absences().collect()))
+    assert not os.path.exists(f"{base}/ckpt/state")
