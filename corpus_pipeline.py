@@ -12,17 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lyceum.llm import decontamination, exact_dedup, language_id, near_dedup, sentence_pieces
+from lyceum.llm.texts import bound_batches
 from lyceum.session import checkpoint_root, fresh_folder
 
 
-#: Rows that Spark hands to a Python worker at a time, unless the session says otherwise; whole texts make wide rows.
-BATCH_ROWS = 1000
-
-
 def _prepare(spark: SparkSession) -> None:
     checkpoint_root(spark)
-    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", None) is None:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    bound_batches(spark)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

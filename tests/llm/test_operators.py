@@ -79,6 +79,23 @@ def test_repeated_passages(docs):
         assert bytes(got[doc_id]) == bytes(b for i, b in enumerate(text) if i not in gone)
 
 
+def test_repeated_passages_are_searched_in_small_blocks(spark, monkeypatch):
+    # Made up: 40 texts of 50,000 letters.  A worker keeps the memory of its largest block.
+    rng = random.Random(4)
+    texts = spark.createDataFrame([(i, "".join(rng.choices("abcdefgh ", k=50_000))) for i in range(40)], "id long, text string")
+    sizes = []
+    whole = repeated_passages.repeated_slots
+
+    def slots(source, rows, read, **more):
+        batches = source.toArrow().to_batches()
+        sizes.extend(len(b.column(0)[0].as_py()) // 8 for b in read(iter(batches)))
+        return whole(source, rows, read=read, **more)
+
+    monkeypatch.setattr(repeated_passages, "repeated_slots", slots)
+    assert repeated_passages.repeated_spans(texts).count() == 0
+    assert len(sizes) >= 8 and max(sizes) < 20_000
+
+
 def test_edited_benchmark_item_is_found(spark, docs):
     item = docs.where("doc_id = 4").first()["text"][:200]
     benchmark = spark.createDataFrame([(7, item.replace("a", "", 3)), (8, None), (9, "zq " * 30)], "item_id long, text string")
