@@ -39,6 +39,20 @@ def test_exact_copies(docs):
     assert left.columns == docs.columns and left.count() == 17
 
 
+def workers_of_a_task(plan):
+    """The most Python steps that a task runs side by side, each in a worker of its own."""
+    most = count = 0
+    for line in plan.splitlines():
+        count = 0 if "Exchange" in line or "Union" in line or "Scan" in line else count + ("ArrowEvalPython" in line or "MapInArrow" in line)
+        most = max(most, count)
+    return most
+
+
+def test_dropping_copies_needs_one_worker_a_task(docs):
+    plan = exact_dedup.drop_copies(docs)._jdf.queryExecution().executedPlan().toString()
+    assert workers_of_a_task(plan) == 1
+
+
 def test_near_copies(docs):
     rows = {r["doc_id"]: r for r in near_dedup.near_groups(docs).collect()}
     assert [rows[i]["component_id"] for i in (0, 14, 1, 12, 13, 15, 16, 2)] == [0, 0, 1, 1, 1, 15, 16, 2]
